@@ -24,7 +24,7 @@ def add_unknown_member(dim: DataFrame, row: Mapping[str, object]) -> DataFrame:
 
 
 def calendar_days(years: DataFrame, year_col: str, holiday_dates: DataFrame | None = None,
-                  date_col: str = "date_key") -> DataFrame:
+                  date_col: str = "date_key", holiday_rows: int | None = None) -> DataFrame:
     """Every day of each year in ``years`` with calendar attributes.
 
     Columns: date_key, day, month, quarter, half, year, is_holiday,
@@ -49,7 +49,7 @@ def calendar_days(years: DataFrame, year_col: str, holiday_dates: DataFrame | No
     else:
         hol = holiday_dates.select(F.col(holiday_dates.columns[0]).alias("_h")) \
             .where("_h IS NOT NULL").distinct()
-        side, _ = bounded_broadcast(hol)
+        side, _ = bounded_broadcast(hol, known_rows=holiday_rows)
         flag = (out.join(side, out[date_col] == side["_h"], "left")
                    .withColumn("is_holiday", F.col("_h").isNotNull()).drop("_h"))
     return flag.select(date_col, "day", "month", "quarter", "half", "year", "is_holiday",

@@ -33,17 +33,22 @@ def _orderings(order: Sequence[str | Column]) -> list[Column]:
 
 
 def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: int = 1,
-                method: str = "auto", partitions: int | None = None) -> DataFrame:
+                method: str = "auto", partitions: int | None = None,
+                known_rows: int | None = None) -> DataFrame:
     """Add a dense bigint ``key`` column numbered in ``order``.
 
     ``method`` is ``'window'``, ``'range'`` or ``'auto'`` (window when the
     row count is below ``spark.cellarstar.singleTaskKeyRows``).
+    ``known_rows`` is a proven upper bound that spares the count.
     """
     spark = df.sparkSession
     sort = _orderings(order)
     if method == "auto":
         limit = single_task_limit(spark)
-        method = "window" if df.limit(limit + 1).count() <= limit else "range"
+        if known_rows is not None and known_rows <= limit:
+            method = "window"
+        else:
+            method = "window" if df.limit(limit + 1).count() <= limit else "range"
     if method == "window":
         numbered = F.row_number().over(Window.orderBy(*sort)) + F.lit(start - 1)
         return df.select(numbered.cast("bigint").alias(key), *df.columns)

@@ -13,16 +13,22 @@ from cellarstar.session import broadcast_limit
 OrderSpec = Sequence[tuple]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
+                      known_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is exceeded. Above the bound the frame is returned
-    unhinted and Spark plans a shuffle join (with AQE skew splitting).
+    ``known_rows`` is a proven upper bound on the frame's size (for example
+    the row count of the source it was filtered or aggregated from); when
+    it is within the limit no job runs. Otherwise the check runs
+    ``limit(max_rows + 1).count()``, which stops reading as soon as the
+    bound is exceeded. Above the bound the frame is returned unhinted and
+    Spark plans a shuffle join (with AQE skew splitting).
     """
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
     if limit <= 0:
         return df, False
+    if known_rows is not None and known_rows <= limit:
+        return F.broadcast(df), True
     rows = df.limit(limit + 1).count()
     if rows <= limit:
         return F.broadcast(df), True
@@ -61,9 +67,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec,
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "left",
-                max_rows: int | None = None) -> DataFrame:
+                max_rows: int | None = None, known_rows: int | None = None) -> DataFrame:
     """Join a lookup table, broadcasting it when its size is proven small."""
-    side, _ = bounded_broadcast(dim, max_rows)
+    side, _ = bounded_broadcast(dim, max_rows, known_rows)
     return df.join(side, on=on, how=how)
 
 

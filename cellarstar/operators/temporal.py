@@ -53,7 +53,7 @@ def interval_join(df: DataFrame, intervals: DataFrame, key: str, ts: str,
                   columns: Sequence[str], valid_from: str = "valid_from",
                   valid_to: str = "valid_to", undated: str = "open",
                   strategy: str = "auto", bucket: str = "month",
-                  max_rows: int | None = None) -> DataFrame:
+                  max_rows: int | None = None, known_rows: int | None = None) -> DataFrame:
     """Left-join interval attributes ``columns`` to each row of ``df``.
 
     A row matches the interval of its ``key`` with
@@ -65,7 +65,8 @@ def interval_join(df: DataFrame, intervals: DataFrame, key: str, ts: str,
                           F.col(valid_to).alias("_to"), *columns)
     undated_open = undated == "open"
     if strategy in ("auto", "broadcast"):
-        side, small = bounded_broadcast(iv, None if strategy == "auto" else 1 << 62)
+        side, small = bounded_broadcast(iv, None if strategy == "auto" else 1 << 62,
+                                        known_rows)
         if small:
             cond = (F.col(key) == side["_k"]) & _range_condition(
                 F.col(ts), side["_from"], side["_to"], undated_open)

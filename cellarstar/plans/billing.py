@@ -100,7 +100,8 @@ def version_intervals(versions: DataFrame, key_col: str | None = None) -> DataFr
     return validity_intervals(flat, "product_id", "price_date")
 
 
-def attach_versions(lines: DataFrame, intervals: DataFrame, key_col: str | None = None) -> DataFrame:
+def attach_versions(lines: DataFrame, intervals: DataFrame, key_col: str | None = None,
+                    known_rows: int | None = None) -> DataFrame:
     """Add unit_price, unit_litres (and product_key) from the version in force."""
 
     renamed = intervals.select("product_id", "valid_from", "valid_to",
@@ -108,7 +109,8 @@ def attach_versions(lines: DataFrame, intervals: DataFrame, key_col: str | None
                                F.col("capacity_litres").alias("_cap"),
                                *([F.col(key_col).alias("_key")] if key_col else []))
     joined = interval_join(lines, renamed, "product_id", "sale_time",
-                           ["_price", "_cap"] + (["_key"] if key_col else []))
+                           ["_price", "_cap"] + (["_key"] if key_col else []),
+                           known_rows=known_rows)
     out = (joined.withColumn("unit_price", F.col("_price"))
                  .withColumn("unit_litres", F.coalesce(F.col("_cap"),
                                                        F.lit(0).cast("decimal(4,3)"))))
@@ -135,7 +137,9 @@ def build_priced_lines(src: Sources, key_col: str | None = None,
     def build():
         v = versions if versions is not None else build_product_versions(src)
         iv = version_intervals(v, key_col)
-        return line_amounts(attach_versions(build_unified_lines(src), iv, key_col))
+        # One interval per distinct (product, instant) of the price list.
+        return line_amounts(attach_versions(build_unified_lines(src), iv, key_col,
+                                            known_rows=src.rows("prices")))
     if key_col:
         return build()
     return src.memo("priced_lines", build)
@@ -239,14 +243,25 @@ def employee_pick(employees: DataFrame, key_col: str | None = None) -> DataFrame
     return picked.withColumnRenamed("birth_date", "employee_birth_date")
 
 
+def people_bounds(src: Sources) -> tuple[int, int]:
+    """Upper bounds of the customer and employee lookups (source row counts)."""
+    return (src.rows("retail_customers", "wholesale_customers") + 1,
+            src.rows("employees") + 1)
+
+
 def age_band(age: Column) -> Column:
     return band_case_rows(age, [(lo, hi, key) for key, lo, hi, _ in AGE_BANDS], "int")
 
 
-def attach_ages(lines: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
-    """Customer age, employee age, tenure (elapsed years) and age band at sale."""
-    with_c = lookup_join(lines, customers, "customer_id", "left")
-    with_e = lookup_join(with_c, employees, "employee_id", "left")
+def attach_ages(lines: DataFrame, customers: DataFrame, employees: DataFrame,
+                customer_rows: int | None = None, employee_rows: int | None = None) -> DataFrame:
+    """Customer age, employee age, tenure (elapsed years) and age band at sale.
+
+    ``customer_rows`` and ``employee_rows`` are proven size bounds of the
+    one-row-per-id lookups (their source files' row counts).
+    """
+    with_c = lookup_join(lines, customers, "customer_id", "left", known_rows=customer_rows)
+    with_e = lookup_join(with_c, employees, "employee_id", "left", known_rows=employee_rows)
     sale_day = F.to_date(F.col("sale_time"))
     out = (with_e
            .withColumn("customer_age", elapsed_years("customer_birth_date", sale_day))
@@ -259,7 +274,7 @@ def attach_ages(lines: DataFrame, customers: DataFrame, employees: DataFrame) ->
 def build_sale_ages(src: Sources) -> DataFrame:
     lines = build_unified_lines(src)
     out = attach_ages(lines, customer_pick(build_customer_master(src)),
-                      employee_pick(build_employee_master(src)))
+                      employee_pick(build_employee_master(src)), *people_bounds(src))
     return out.select("billing_id", "sale_time", "customer_id", "employee_id", "product_id",
                       "source_system", "customer_age", "employee_age", "employee_tenure",
                       "age_band_id")
@@ -276,7 +291,7 @@ def enrich_lines(src: Sources, priced: DataFrame, customers: DataFrame,
                  employees: DataFrame) -> DataFrame:
     """Ages, invoice total, discount and net on priced lines."""
     with_total = build_invoice_lines(src, priced)
-    with_ages = attach_ages(with_total, customers, employees)
+    with_ages = attach_ages(with_total, customers, employees, *people_bounds(src))
     discounted = attach_discount(with_ages, src)
     return discounted.withColumn("net", F.col("gross") * (F.lit(1.0) - F.col("discount_rate")))
 

@@ -109,7 +109,8 @@ def build_product_versions(src: Sources) -> DataFrame:
     """Every price row with the attributes of its product (NULL if unlisted)."""
     def build():
         attrs = build_product_lines(src).where(F.col("product_id").isNotNull())
-        return lookup_join(src.prices, attrs, "product_id", "left").select(
+        return lookup_join(src.prices, attrs, "product_id", "left",
+                           known_rows=src.rows("products")).select(
             "product_id", "price_date", "price", "product_name", "volume", "category",
             "is_diet", "capacity_litres")
     return src.memo("product_versions", build)

@@ -57,6 +57,7 @@ class Sources:
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{self.layout.format(name=name)}"
@@ -67,6 +68,41 @@ class Sources:
                                   .format(self.fmt).load(self.path(name)))
         return self._frames[name]
 
+    def rows(self, *names: str) -> int:
+        """Row count of raw tables (summed), counted once per load.
+
+        Used as a proven upper bound for frames filtered or aggregated from
+        these tables, so size checks need not re-run derived plans.
+        """
+        missing = [n for n in names if n not in self._counts]
+        if missing:
+            self._count_tables(missing)
+        return sum(self._counts[n] for n in names)
+
+    def _count_tables(self, names: list[str]) -> None:
+        """Count the requested tables (and every other readable raw table)
+        in one job; Parquet answers counts from file footers."""
+        from pyspark.sql import functions as F
+        wanted = list(dict.fromkeys(names + [n for n in RAW_TABLES if n not in self._counts]))
+        parts = []
+        for name in wanted:
+            try:
+                frame = self.table(name)
+            except Exception:
+                if name in names:
+                    raise
+                continue
+            parts.append(frame.select(F.lit(name).alias("t")))
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
+        # The scans read no columns; partial aggregation leaves one row per
+        # table and task before the single shuffle.
+        found = {r["t"]: r["count"] for r in combined.groupBy("t").count().collect()}
+        for name in wanted:
+            if name in found or name in names:
+                self._counts[name] = found.get(name, 0)
+
     def memo(self, key: str, build) -> DataFrame:
         """Build a derived DataFrame once per load and reuse it."""
         if key not in self._derived:
