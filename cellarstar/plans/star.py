@@ -136,7 +136,7 @@ def sales_by_employee_year(spark: SparkSession, source_dir: str) -> DataFrame:
     per_invoice = star.fact_sales_rows.groupBy("employee_key", _year(), "invoice_id").agg(
         *_measures())
     pre = per_invoice.groupBy("employee_key", "year").agg(
-        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("invoices"),
+        F.sum("lines").alias("lines"), F.count("invoice_id").alias("invoices"),
         F.sum("gross").alias("gross"), F.sum("net").alias("net"))
     people = star.dim_employee.select("employee_key", "employee_id", "name")
     return lookup_join(pre, people, "employee_key", "left",
