@@ -59,14 +59,18 @@ def interval_join(df: DataFrame, intervals: DataFrame, key: str, ts: str,
     A row matches the interval of its ``key`` with
     ``valid_from <= ts < valid_to`` (NULL ``valid_to`` is open). With
     ``undated='open'`` a row whose ``ts`` is NULL takes the open (latest)
-    interval; with ``undated='none'`` it matches nothing.
+    interval; with ``undated='none'`` it matches nothing. ``strategy``
+    ``'broadcast'`` forces the broadcast plan (the caller vouches for the
+    size), ``'bucketed'`` the bucketed one, ``'auto'`` checks the size.
     """
     iv = intervals.select(F.col(key).alias("_k"), F.col(valid_from).alias("_from"),
                           F.col(valid_to).alias("_to"), *columns)
     undated_open = undated == "open"
     if strategy in ("auto", "broadcast"):
-        side, small = bounded_broadcast(iv, None if strategy == "auto" else 1 << 62,
-                                        known_rows)
+        if strategy == "broadcast":
+            side, small = F.broadcast(iv), True
+        else:
+            side, small = bounded_broadcast(iv, None, known_rows)
         if small:
             cond = (F.col(key) == side["_k"]) & _range_condition(
                 F.col(ts), side["_from"], side["_to"], undated_open)
