@@ -2,8 +2,9 @@
 
 Free-text dates are read against an explicit list of shapes instead of a
 locale-dependent parser: each shape is a whole-string regular expression
-whose groups give year, month and day, and the candidate is accepted only
-if it is a real calendar date (``try_to_date`` with a strict resolver).
+that rewrites the text to year-month-day, and the candidate is accepted
+only if it is a real calendar date (``try_to_date`` with a strict
+resolver).
 """
 
 from __future__ import annotations
@@ -13,19 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date shapes, tried in this order: (name, whole-text regex,
-# order of the captured groups). "yy" is a two-digit year.
+# Accepted date shapes, as (name, whole-text regex, rewrite to y-M-d).
+# A two-digit year below 50 is 20yy, otherwise 19yy.
 DATE_SHAPES: tuple[tuple[str, str, str], ...] = (
-    ("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "mdy"),
-    ("M-d-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", "mdy"),
-    ("yyyy-M-d", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z", "ymd"),
-    ("yyyy/M/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", "ymd"),
-    ("yyyyMMdd", r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "ymd"),
-    ("M/d/yy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", "mdy"),
+    ("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$1-$2"),
+    ("M-d-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", "$3-$1-$2"),
+    ("yyyy-M-d", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z", "$1-$2-$3"),
+    ("yyyy/M/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", "$1-$2-$3"),
+    ("yyyyMMdd", r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3"),
+    ("M/d/yy below 50", r"^([0-9]{1,2})/([0-9]{1,2})/([0-4][0-9])\z", "20$3-$1-$2"),
+    ("M/d/yy from 50", r"^([0-9]{1,2})/([0-9]{1,2})/([5-9][0-9])\z", "19$3-$1-$2"),
 )
 
-# Two-digit years below this pivot are 20yy, the others 19yy.
-TWO_DIGIT_YEAR_PIVOT = 50
+_CANONICAL = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Date given to unreadable values where a default is wanted.
 UNKNOWN_DATE = "1900-01-01"
@@ -35,27 +36,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
-
-
-def _shape_date(c: Column, pattern: str, order: str) -> Column:
-    parts = {letter: _group(c, pattern, i + 1) for i, letter in enumerate(order)}
-    year = parts["y"]
-    # Two-digit years: pivot into 19yy / 20yy.
-    year = F.when(F.length(year) == 2,
-                  F.when(year.cast("int") < TWO_DIGIT_YEAR_PIVOT,
-                         F.concat(F.lit("20"), year))
-                  .otherwise(F.concat(F.lit("19"), year))).otherwise(year)
-    canonical = F.concat_ws("-", year, F.lpad(parts["m"], 2, "0"), F.lpad(parts["d"], 2, "0"))
-    return F.when(c.rlike(pattern), F.try_to_date(canonical, "yyyy-MM-dd"))
-
-
 def parse_date_any(c: Column | str,
                    shapes: Sequence[tuple[str, str, str]] = DATE_SHAPES) -> Column:
-    """Read the whole text as one of ``shapes``; NULL when none gives a real date."""
-    col = _col(c)
-    return F.coalesce(*[_shape_date(col, pattern, order) for _, pattern, order in shapes])
+    """Read the whole text as one of ``shapes``; NULL when none gives a real date.
+
+    Each shape rewrites a matching text to ``y-M-d`` (the shapes cannot
+    match each other's output, so they are applied in a chain); the result
+    is then parsed strictly, which rejects impossible days such as 02/30.
+    """
+    text = _col(c)
+    for _, pattern, rewrite in shapes:
+        text = F.regexp_replace(text, pattern, rewrite)
+    return F.when(text.rlike(_CANONICAL), F.try_to_date(text, "yyyy-M-d"))
 
 
 def clean_date(c: Column | str, default: str | None = UNKNOWN_DATE,

@@ -7,13 +7,15 @@ are interchangeable.
 
 * small inputs (row count proven below a bound) are numbered by
   ``row_number`` over one ordered window;
-* large inputs are range-partitioned on the order, sorted within
-  partitions, tagged with ``monotonically_increasing_id`` (partition id in
-  the high bits, position in the low bits) and checkpointed to the shared
-  checkpoint folder; per-partition counts (one small row per partition)
-  then give each partition its offset. Nothing but those counts reaches
-  the driver, and the checkpoint keeps numbering stable if executors are
-  lost.
+* large inputs are first materialised once with ``checkpoint()`` in the
+  shared checkpoint folder (so the upstream plan runs once and a lost
+  executor re-reads the checkpoint instead of recomputing it). One pass
+  range-partitions the checkpoint on the order and counts the rows of each
+  range (one small row per partition reaches the driver); a second pass
+  range-partitions it again - the sampled bounds are deterministic for the
+  same input - sorts within partitions and numbers each row as its
+  partition's offset plus its position (``monotonically_increasing_id``
+  keeps the position in its low bits).
 """
 
 from __future__ import annotations
@@ -45,8 +47,9 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
     sort = _orderings(order)
     if method == "auto":
         limit = single_task_limit(spark)
-        if known_rows is not None and known_rows <= limit:
-            method = "window"
+        if known_rows is not None:
+            # A proven bound decides without running the upstream plan.
+            method = "window" if known_rows <= limit else "range"
         else:
             method = "window" if df.limit(limit + 1).count() <= limit else "range"
     if method == "window":
@@ -56,18 +59,18 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
         raise ValueError(method)
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    part = F.shiftright(F.col("_rid"), _LOW_BITS)
-    counts = sorted((r["p"], r["n"]) for r in
-                    tagged.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect())
+    base = df.checkpoint(eager=True)
+    ranged = base.repartitionByRange(n, *sort)
+    counts = sorted((r["p"], r["n"]) for r in ranged.groupBy(
+        F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = {}, start
     for p, n_rows in counts:
         offsets[p] = running
         running += n_rows
     if not offsets:
-        return tagged.select(F.lit(None).cast("bigint").alias(key), *df.columns)
+        return base.select(F.lit(None).cast("bigint").alias(key), *df.columns)
+    tagged = ranged.sortWithinPartitions(*sort).withColumn("_rid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_rid"), _LOW_BITS)
     mapping = F.create_map(*[x for p, off in offsets.items() for x in (F.lit(p), F.lit(off))])
     local = F.col("_rid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     keyed = (F.element_at(mapping, part) + local).cast("bigint")

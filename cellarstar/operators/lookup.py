@@ -66,6 +66,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec,
               .select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload]))
 
 
+def top1_per_group(df: DataFrame, keys: Sequence[str], order: OrderSpec,
+                   payload: Sequence[str]) -> DataFrame:
+    """``TOP 1 ... ORDER BY`` per group; same as :func:`first_per_key`."""
+    return first_per_key(df, keys, order, payload)
+
+
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "left",
                 max_rows: int | None = None, known_rows: int | None = None) -> DataFrame:
     """Join a lookup table, broadcasting it when its size is proven small."""

@@ -108,3 +108,21 @@ def band_case_rows(value: Column, bands: Sequence[tuple], dtype: str) -> Column:
         out = _literal(label, dtype)
         expr = F.when(cond, out) if expr is None else expr.when(cond, out)
     return expr if expr is not None else F.lit(None).cast(dtype)
+
+
+def band_join(df: DataFrame, value: str, bands: DataFrame, lo: str, hi: str,
+              columns: Sequence[str]) -> DataFrame:
+    """Left range join to a band table, inclusive at both ends.
+
+    The band table must be short (it is checked and collected once); each
+    returned column becomes a CASE chain evaluated per row, so there is no
+    join at all. A long band table raises ``OverflowError`` rather than
+    falling back to a nested-loop join.
+    """
+    rows = literal_rows(bands.orderBy(lo, hi))
+    out = df
+    for c in columns:
+        dtype = bands.schema[c].dataType.simpleString()
+        out = out.withColumn(c, band_case_rows(F.col(value),
+                                               [(r[lo], r[hi], r[c]) for r in rows], dtype))
+    return out

@@ -103,3 +103,38 @@ def _bucketed_join(df: DataFrame, iv: DataFrame, key: str, ts: str, columns: Seq
     cond = ((left[key] == spread["_k"]) & (left["_fb"] == spread["_bucket"])
             & _range_condition(left[ts], spread["_from"], spread["_to"], undated_open))
     return left.join(spread, cond, "left").drop("_k", "_from", "_to", "_bucket", "_fb")
+
+
+def asof_join(df: DataFrame, history: DataFrame, key: str, ts: str, start: str,
+              columns: Sequence[str], order: Sequence[tuple] = (), undated: str = "latest",
+              known_rows: int | None = None) -> DataFrame:
+    """Attributes of the latest history row starting at or before ``ts``.
+
+    ``history`` has one row per change (start only). Rows sharing a start
+    are resolved by ``order`` (column, descending[, nulls first]) before
+    intervals are formed, so the join never multiplies rows. An undated row
+    takes the newest version (``undated='latest'``) or nothing
+    (``'null'``).
+    """
+    from cellarstar.operators.lookup import ordering_struct
+    grouped = history.groupBy(key, start).agg(
+        F.min(ordering_struct(list(order), list(columns))).alias("_w"))
+    flat = grouped.select(key, start, *[F.col(f"_w.{c}").alias(c) for c in columns])
+    iv = validity_intervals(flat, key, start, "_vf", "_vt")
+    return interval_join(df, iv, key, ts, list(columns), "_vf", "_vt",
+                         undated="open" if undated == "latest" else "none",
+                         known_rows=known_rows)
+
+
+def asof_key_lookup(df: DataFrame, dim: DataFrame, key: str, ts: str, start: str,
+                    surrogate: str, order: Sequence[tuple] = (),
+                    known_rows: int | None = None) -> DataFrame:
+    """Surrogate key of the dimension version in force; undated rows get NULL."""
+    return asof_join(df, dim, key, ts, start, [surrogate], order, undated="null",
+                     known_rows=known_rows)
+
+
+def all_versions_join(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Join every version of a versioned dimension by id alone (one output
+    row per matching version; a row without a match is kept once)."""
+    return df.join(dim, on=key, how="left")

@@ -219,3 +219,62 @@ def test_unknown_member_calendar_and_snapshot(spark):
     snap = closing_snapshot(readings, ["p"], [("day", True), ("clock", True), ("q", True)], "q",
                             "closing", count_as="n").first()
     assert (snap["closing"], snap["n"]) == (9, 3)
+
+
+def test_shape_operators(spark):
+    from cellarstar.operators.shape import apply_discount, conform, drop_null_keys, fill_defaults
+    df = spark.createDataFrame([(7.9, "07/01/2000", None), (None, "12/31/1999", 15)],
+                               "EMPLOYEE_ID double, HIRED string, PCT smallint")
+    out = conform(df, "employee_id int, hire_date date, note string",
+                  {"employee_id": "EMPLOYEE_ID", "hire_date": "HIRED"},
+                  {"hire_date": "MM/dd/yyyy"})
+    assert [tuple(r) for r in out.collect()] == [(7, dt.date(2000, 7, 1), None),
+                                                 (None, dt.date(1999, 12, 31), None)]
+    assert drop_null_keys(df, ["EMPLOYEE_ID"]).count() == 1
+    filled = fill_defaults(df, {"PCT": 0, "EMPLOYEE_ID": -1.0})
+    assert sorted(r["PCT"] for r in filled.collect()) == [0, 15]
+    disc = apply_discount(df.withColumn("amt", F.lit(200.0)), "amt", "PCT").collect()
+    assert sorted((r["discount_rate"], r["net"]) for r in disc) == [(0.0, 200.0), (0.15, 170.0)]
+
+
+def test_asof_join_and_key_lookup(spark):
+    from cellarstar.operators.temporal import all_versions_join, asof_join, asof_key_lookup
+    hist = spark.createDataFrame([(1, T(2005, 1, 1), 2.0, 10), (1, T(2006, 1, 1), 2.5, 11),
+                                  (1, T(2006, 1, 1), 3.0, 13), (2, T(2005, 6, 1), 4.0, 12)],
+                                 "p int, start timestamp_ntz, price double, key long")
+    facts = spark.createDataFrame([(1, T(2005, 7, 1)), (1, T(2006, 2, 1)), (1, None),
+                                   (2, T(2005, 2, 1)), (3, T(2005, 2, 1))],
+                                  "p int, ts timestamp_ntz")
+    got = asof_join(facts, hist, "p", "ts", "start", ["price", "key"],
+                    order=[("price", True), ("key", False)])
+    rows = sorted(((r["p"], r["ts"] is None, r["price"]) for r in got.collect()),
+                  key=lambda t: (t[0], t[1], t[2] or 0))
+    assert rows == [(1, False, 2.0), (1, False, 3.0), (1, True, 3.0), (2, False, None),
+                    (3, False, None)]
+    keys = asof_key_lookup(facts, hist, "p", "ts", "start", "key", order=[("price", True)])
+    assert sorted((r["key"] or 0) for r in keys.collect()) == [0, 0, 0, 10, 13]
+    assert all_versions_join(facts, hist, "p").count() == 3 * 3 + 1 + 1
+
+
+def test_band_join_and_star_query(spark):
+    from cellarstar.operators.rules import band_join
+    from cellarstar.operators.star import star_query
+    bands = spark.createDataFrame([(1, 0, 12, "kid"), (2, 13, 19, "teen")],
+                                  "key int, lo int, hi int, label string")
+    people = spark.createDataFrame([(5,), (13,), (40,), (None,)], "age int")
+    got = sorted((r["age"] or -1, r["key"], r["label"]) for r in
+                 band_join(people, "age", bands, "lo", "hi", ["key", "label"]).collect())
+    assert got == [(-1, None, None), (5, 1, "kid"), (13, 2, "teen"), (40, None, None)]
+    fact = spark.createDataFrame([(1, 10.0), (1, 5.0), (2, 1.0), (3, 2.0)], "k int, amt double")
+    dim = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "k int, grp string")
+    out = star_query(fact, {"k": (dim, ["grp"])}, ["grp"],
+                     {"amount": ("sum", "amt"), "lines": ("count", "amt")})
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 16.0, 3), ("b", 2.0, 1)]
+
+
+def test_sql_functions(spark):
+    from cellarstar.functions.sql import register_sql_functions
+    register_sql_functions(spark)
+    row = spark.sql("SELECT keep_date_chars('1x2/0 3/19a80') a, normalize_zip(' 4032') b, "
+                    "elapsed_years(date'2001-01-01', date'2005-01-01') c").first()
+    assert tuple(row) == ("12/03/1980", "00000", 4)
