@@ -8,14 +8,16 @@ are interchangeable.
 * small inputs (row count proven below a bound) are numbered by
   ``row_number`` over one ordered window;
 * large inputs are first materialised once with ``checkpoint()`` in the
-  shared checkpoint folder (so the upstream plan runs once and a lost
-  executor re-reads the checkpoint instead of recomputing it). One pass
-  range-partitions the checkpoint on the order and counts the rows of each
-  range (one small row per partition reaches the driver); a second pass
-  range-partitions it again - the sampled bounds are deterministic for the
-  same input - sorts within partitions and numbers each row as its
-  partition's offset plus its position (``monotonically_increasing_id``
-  keeps the position in its low bits).
+  shared checkpoint folder, so the upstream plan runs once (range
+  partitioning samples its input before shuffling it). The checkpoint is
+  range-partitioned on the order, sorted within partitions, tagged with
+  ``monotonically_increasing_id`` (partition in the high bits, position in
+  the low bits) and checkpointed again; the counts per partition (one small
+  row each reaches the driver) and the final numbering both read that
+  second checkpoint. Sampled range bounds differ from one execution to the
+  next, so counting and numbering must read the same materialised
+  partitions; the checkpoints also keep numbering stable when executors
+  are lost.
 """
 
 from __future__ import annotations
@@ -60,17 +62,18 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.checkpoint(eager=True)
-    ranged = base.repartitionByRange(n, *sort)
-    counts = sorted((r["p"], r["n"]) for r in ranged.groupBy(
-        F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    tagged = (base.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                  .withColumn("_rid", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
+    part = F.shiftright(F.col("_rid"), _LOW_BITS)
+    counts = sorted((r["p"], r["n"]) for r in
+                    tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = {}, start
     for p, n_rows in counts:
         offsets[p] = running
         running += n_rows
     if not offsets:
-        return base.select(F.lit(None).cast("bigint").alias(key), *df.columns)
-    tagged = ranged.sortWithinPartitions(*sort).withColumn("_rid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_rid"), _LOW_BITS)
+        return tagged.select(F.lit(None).cast("bigint").alias(key), *df.columns)
     mapping = F.create_map(*[x for p, off in offsets.items() for x in (F.lit(p), F.lit(off))])
     local = F.col("_rid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     keyed = (F.element_at(mapping, part) + local).cast("bigint")

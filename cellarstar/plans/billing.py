@@ -25,6 +25,7 @@ from cellarstar.operators.combine import consolidate, group_total, join_header_d
 from cellarstar.operators.lookup import first_per_key, lookup_join, ordering_struct
 from cellarstar.operators.rules import band_case_rows, best_rule, best_rule_bucketed
 from cellarstar.operators.temporal import interval_join, validity_intervals
+from cellarstar.session import checkpoint_root
 from cellarstar.plans.masters import (
     AGE_BANDS, build_customer_master, build_employee_master, build_product_versions,
 )
@@ -288,18 +289,29 @@ ENRICHED_COLUMNS = LINE_COLUMNS + ["unit_price", "gross", "customer_age", "emplo
 
 
 def enrich_lines(src: Sources, priced: DataFrame, customers: DataFrame,
-                 employees: DataFrame) -> DataFrame:
-    """Ages, invoice total, discount and net on priced lines."""
+                 employees: DataFrame, materialize: bool = True) -> DataFrame:
+    """Ages, invoice total, discount and net on priced lines.
+
+    The priced lines feed two branches (the invoice totals and the lines
+    they are joined back to). With ``materialize`` they are checkpointed
+    once to the shared checkpoint folder, so the scans, the header-detail
+    join and the legacy consolidation run once instead of once per branch.
+    Without it the plan stays lazy, which suits selective filters (tracing
+    one invoice) that Catalyst pushes into both branches' scans.
+    """
+    if materialize:
+        checkpoint_root(src.spark)
+        priced = priced.checkpoint(eager=True)
     with_total = build_invoice_lines(src, priced)
     with_ages = attach_ages(with_total, customers, employees, *people_bounds(src))
     discounted = attach_discount(with_ages, src)
     return discounted.withColumn("net", F.col("gross") * (F.lit(1.0) - F.col("discount_rate")))
 
 
-def build_enriched_lines(src: Sources) -> DataFrame:
+def build_enriched_lines(src: Sources, materialize: bool = True) -> DataFrame:
     def build():
         out = enrich_lines(src, build_priced_lines(src),
                            customer_pick(build_customer_master(src)),
-                           employee_pick(build_employee_master(src)))
+                           employee_pick(build_employee_master(src)), materialize)
         return out.select(*ENRICHED_COLUMNS)
-    return src.memo("enriched_lines", build)
+    return src.memo(f"enriched_lines_{materialize}", build)

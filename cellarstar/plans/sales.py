@@ -135,7 +135,8 @@ def invoice_trace(spark: SparkSession, source_dir: str, invoice_id: int | None =
     src = _src(spark, source_dir)
     if invoice_id is None:
         invoice_id = default_trace_invoice(src)
-    return build_enriched_lines(src).where(F.col("billing_id") == F.lit(invoice_id))
+    return build_enriched_lines(src, materialize=False).where(
+        F.col("billing_id") == F.lit(invoice_id))
 
 
 def largest_invoices(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:

@@ -80,6 +80,17 @@ def test_validity_intervals_do_not_overlap(spark):
         assert spans[-1][1] is None
 
 
+def test_assign_keys_range_on_sampled_bounds(spark):
+    """Enough rows that range bounds come from sampling, with many ties."""
+    df = spark.range(60000).select((F.col("id") % 977).alias("a"), (F.col("id") % 13).alias("b"))
+    keyed = assign_keys(df.repartition(6), ["a", "b"], "key", 1, method="range", partitions=7)
+    stats = keyed.agg(F.count(F.lit(1)), F.count_distinct("key"), F.min("key"), F.max("key")).first()
+    assert tuple(stats) == (60000, 60000, 1, 60000)
+    w = Window.orderBy("key")
+    ordered = keyed.withColumn("prev_a", F.lag("a").over(w)).withColumn("prev_b", F.lag("b").over(w))
+    assert ordered.where("prev_a > a OR (prev_a = a AND prev_b > b)").count() == 0
+
+
 def test_assign_keys_dense_and_partition_independent(spark):
     rnd = random.Random(5)
     data = [(rnd.choice(["a", "b", None]), rnd.randint(0, 30)) for _ in range(300)]
