@@ -5,10 +5,12 @@ import pytest
 
 from cellarstar.plans import profiles, publish, sales, star, stock
 from cellarstar.plans.sql import available, reference_sql
+from cellarstar.streaming import sales as streaming_sales
+from cellarstar.streaming import stock as streaming_stock
 from tests.conftest import duck_rows
 from tests.helpers import assert_same_rows
 
-MODULES = (profiles, sales, star, stock, publish)
+MODULES = (profiles, sales, star, stock, publish, streaming_sales, streaming_stock)
 
 
 def job(name):
