@@ -29,8 +29,13 @@ def union_distinct_tagged(sources: Mapping[str, DataFrame], tag: str) -> DataFra
 
 def join_header_detail(header: DataFrame, detail: DataFrame, key: str) -> DataFrame:
     """Inner equi-join of lines to their header: headers without lines and
-    lines without a header drop out; repeated lines stay repeated."""
-    return detail.join(header, on=key, how="inner")
+    lines without a header drop out; repeated lines stay repeated.
+
+    Both sides grow with the data, so the join is a sort-merge join by
+    hint: Spark never broadcasts either side on a file-size estimate, and
+    AQE can still split a skewed invoice number.
+    """
+    return detail.join(header.hint("merge"), on=key, how="inner")
 
 
 def consolidate(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
@@ -58,4 +63,4 @@ def group_total(df: DataFrame, keys: Sequence[str], amount: str, total: str) ->
     for k in keys:
         c = df[k].eqNullSafe(totals[f"_t_{k}"])
         cond = c if cond is None else cond & c
-    return df.join(totals, cond, "inner").drop(*[f"_t_{k}" for k in keys])
+    return df.join(totals.hint("merge"), cond, "inner").drop(*[f"_t_{k}" for k in keys])

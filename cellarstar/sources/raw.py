@@ -35,6 +35,9 @@ RAW_DDL: dict[str, str] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_DDL)
 
+# Reference lists whose size does not grow with the sales volume.
+REFERENCE_TABLES: tuple[str, ...] = ("prices", "discounts", "zip_regions", "products", "holidays")
+
 
 def raw_schema(name: str) -> StructType:
     return StructType.fromDDL(RAW_DDL[name])
@@ -80,10 +83,12 @@ class Sources:
         return sum(self._counts[n] for n in names)
 
     def _count_tables(self, names: list[str]) -> None:
-        """Count the requested tables (and every other readable raw table)
-        in one job; Parquet answers counts from file footers."""
+        """Count the requested tables, plus the fixed reference tables not
+        counted yet, in one job; Parquet answers counts from file footers.
+        Growing tables are counted only when asked for."""
         from pyspark.sql import functions as F
-        wanted = list(dict.fromkeys(names + [n for n in RAW_TABLES if n not in self._counts]))
+        extra = [n for n in REFERENCE_TABLES if n not in self._counts]
+        wanted = list(dict.fromkeys(names + extra))
         parts = []
         for name in wanted:
             try:
