@@ -8,17 +8,23 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LATIN_1 = "ISO-8859-1"
 
+# The workbook decoder runs inside tasks; shipping this module's functions
+# by value means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str,
                    sep: str, encoding: str = LATIN_1, retain_nulls: bool = True) -> DataFrame:
