@@ -174,7 +174,3 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructT
             yield pd.DataFrame(out, columns=names)
 
     return files.mapInPandas(decode, struct)
-
-
-def with_file_name(df: DataFrame, col: str = "source_file") -> DataFrame:
-    return df.withColumn(col, F.input_file_name())

@@ -118,7 +118,3 @@ class Sources:
         if name in RAW_DDL:
             return self.table(name)
         raise AttributeError(name)
-
-
-def open_sources(spark: SparkSession, folder: str) -> Sources:
-    return Sources(spark, folder)

@@ -289,3 +289,20 @@ def test_sql_functions(spark):
     row = spark.sql("SELECT keep_date_chars('1x2/0 3/19a80') a, normalize_zip(' 4032') b, "
                     "elapsed_years(date'2001-01-01', date'2005-01-01') c").first()
     assert tuple(row) == ("12/03/1980", "00000", 4)
+
+
+def test_profiling_operators(spark):
+    from cellarstar.operators.quality import (
+        conformance_count, distinct_values, lookup_rows, preview, sort_rows, value_counts,
+        value_range,
+    )
+    df = spark.createDataFrame([("b", " 12345"), (None, "1234"), ("a", None), ("b", "x2345")],
+                               "s string, z string")
+    assert tuple(value_range(df, ["s"]).first()) == ("a", "b")
+    assert sorted((r["s"] or "") for r in distinct_values(df, "s").collect()) == ["", "a", "b"]
+    c = conformance_count(df, "z", F.trim("z").rlike(r"^[0-9]{5}\z")).first()
+    assert (c["non_null"], c["passed"]) == (3, 1)
+    assert [r["s"] for r in sort_rows(df, ["s"]).collect()] == [None, "a", "b", "b"]
+    assert [r["s"] for r in preview(df, 2, ["s"]).collect()] == [None, "a"]
+    assert lookup_rows(df, "s", "b").count() == 2
+    assert [tuple(r) for r in value_counts(df, "s").collect()] == [(None, 1), ("a", 1), ("b", 2)]
