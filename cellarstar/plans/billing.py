@@ -310,6 +310,7 @@ def enrich_lines(src: Sources, priced: DataFrame, customers: DataFrame,
 
 def build_enriched_lines(src: Sources, materialize: bool = True) -> DataFrame:
     def build():
+        src.rows("prices", "products", "retail_customers", "wholesale_customers", "employees")
         out = enrich_lines(src, build_priced_lines(src),
                            customer_pick(build_customer_master(src)),
                            employee_pick(build_employee_master(src)), materialize)

@@ -30,6 +30,11 @@ from cellarstar.plans.masters import (
 )
 from cellarstar.sources.raw import Sources
 
+# Raw tables whose row counts bound the star's lookups and key numbering.
+STAR_BOUND_TABLES = ("zip_regions", "retail_customers", "wholesale_customers", "employees",
+                     "prices", "products", "holidays", "stock_readings", "billing_detail",
+                     "billing_legacy")
+
 UNKNOWN_KEY = -1
 UNKNOWN_LABEL = "Desconocido"
 UNKNOWN_CUSTOMER_NAME = "Cliente Desconocido"
@@ -259,22 +264,34 @@ def build_fact_stock(src: Sources, dim_product: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
+    """The star's tables as lazy DataFrames sharing one set of dimensions.
+
+    Facts are built on first use, so a query that needs only the stock
+    fact never materialises the sales lines.
+    """
+    src: Sources
     dim_geography: DataFrame
     dim_customer: DataFrame
     dim_employee: DataFrame
     dim_age_band: DataFrame
     dim_product: DataFrame
     dim_calendar: DataFrame
-    fact_sales_rows: DataFrame
 
+    _fact_sales_rows: DataFrame | None = None
     _fact_sales: DataFrame | None = None
     _fact_stock: DataFrame | None = None
-    src: Sources | None = None
+
+    @property
+    def fact_sales_rows(self) -> DataFrame:
+        if self._fact_sales_rows is None:
+            self._fact_sales_rows = build_fact_sales_rows(
+                self.src, self.dim_customer, self.dim_employee, self.dim_product)
+        return self._fact_sales_rows
 
     @property
     def fact_sales(self) -> DataFrame:
         if self._fact_sales is None:
-            bound = self.src.rows("billing_detail", "billing_legacy") if self.src else None
+            bound = self.src.rows("billing_detail", "billing_legacy")
             self._fact_sales = key_fact_sales(self.fact_sales_rows, bound)
         return self._fact_sales
 
@@ -289,17 +306,12 @@ class Star:
 
 
 def build_star(src: Sources) -> Star:
-    """All tables of the star as lazy DataFrames sharing one set of dimensions."""
-    def build():
-        geo = build_dim_geography(src)
-        cust = build_dim_customer(src)
-        emp = build_dim_employee(src)
-        prod = build_dim_product(src)
-        rows = build_fact_sales_rows(src, cust, emp, prod)
-        return Star(geo, cust, emp, build_dim_age_band(src), prod, build_dim_calendar(src),
-                    rows, src=src)
+    """All tables of the star, sharing one set of dimensions."""
     if "_star" not in src._derived:
-        src._derived["_star"] = build()
+        src.rows(*STAR_BOUND_TABLES)  # every size bound of the star, in one job
+        src._derived["_star"] = Star(
+            src, build_dim_geography(src), build_dim_customer(src), build_dim_employee(src),
+            build_dim_age_band(src), build_dim_product(src), build_dim_calendar(src))
     return src._derived["_star"]
 
 
