@@ -79,3 +79,29 @@ def stock_version_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select("product_id", "readings", v.alias("versions"),
                          joined_rows.alias("joined_rows"),
                          (joined_rows - F.col("readings")).alias("extra_rows"))
+
+
+def stock_cover_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closing stock against units sold per product and month.
+
+    Both sides are aggregated first (closing balance per product-month from
+    the readings, units and lines per product-month from the dated sales
+    lines) and only those small results are joined, keeping product-months
+    seen on either side. cover_months = closing_quantity / units_sold, NULL
+    when nothing was sold.
+    """
+    from cellarstar.plans.billing import build_unified_lines
+    src = _src(spark, source_dir)
+    closing = closing_stock_by_month(spark, source_dir).select(
+        "product_id", "month", "closing_quantity")
+    sold = (build_unified_lines(src).where("sale_time IS NOT NULL AND product_id IS NOT NULL")
+            .groupBy("product_id", F.trunc(F.to_date("sale_time"), "month").alias("month"))
+            .agg(F.sum("quantity").cast("bigint").alias("units_sold"),
+                 F.count(F.lit(1)).alias("lines")))
+    joined = closing.where("product_id IS NOT NULL AND month IS NOT NULL").join(
+        sold, ["product_id", "month"], "full_outer")
+    cover = F.when(F.col("units_sold") > 0, F.col("closing_quantity") / F.col("units_sold"))
+    return joined.select("product_id", "month", "closing_quantity",
+                         F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+                         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+                         cover.alias("cover_months"))
