@@ -27,6 +27,13 @@ def union_distinct_tagged(sources: Mapping[str, DataFrame], tag: str) -> DataFra
     return union_all_tagged(sources, tag).distinct()
 
 
+def exact_sum(amount: str, decimal_scale: int | None = None):
+    """Sum of a double column, as decimals when ``decimal_scale`` is given."""
+    if decimal_scale is None:
+        return F.sum(amount)
+    return F.sum(F.col(amount).cast(f"decimal(38,{decimal_scale})")).cast("double")
+
+
 def join_header_detail(header: DataFrame, detail: DataFrame, key: str) -> DataFrame:
     """Inner equi-join of lines to their header: headers without lines and
     lines without a header drop out; repeated lines stay repeated.
@@ -49,15 +56,22 @@ def consolidate(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     return df.groupBy(*keys).agg(*aggs)
 
 
-def group_total(df: DataFrame, keys: Sequence[str], amount: str, total: str) -> DataFrame:
+def group_total(df: DataFrame, keys: Sequence[str], amount: str, total: str,
+                decimal_scale: int | None = None) -> DataFrame:
     """Repeat the group's sum of ``amount`` (NULLs skipped) on every row.
 
     Same result as ``sum() OVER (PARTITION BY keys)``, but computed as a
     partially aggregated ``groupBy`` joined back null-safely: a window would
     buffer a hot group in one task, while the aggregate combines map-side
     and AQE can split a skewed join partition.
+
+    With ``decimal_scale`` the amounts are summed as decimals rounded to
+    that many places and the total cast back to double: the total then does
+    not depend on summation order, and totals that are exact in decimal
+    arithmetic (two-decimal prices times whole quantities) come out exact,
+    which matters when they are compared with thresholds.
     """
-    totals = df.groupBy(*keys).agg(F.sum(amount).alias(total))
+    totals = df.groupBy(*keys).agg(exact_sum(amount, decimal_scale).alias(total))
     totals = totals.select(*[F.col(k).alias(f"_t_{k}") for k in keys], total)
     cond = None
     for k in keys:

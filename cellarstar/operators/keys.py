@@ -7,17 +7,17 @@ are interchangeable.
 
 * small inputs (row count proven below a bound) are numbered by
   ``row_number`` over one ordered window;
-* large inputs are first materialised once with ``checkpoint()`` in the
+* large inputs are first materialised once as a Parquet table in the
   shared checkpoint folder, so the upstream plan runs once (range
-  partitioning samples its input before shuffling it). The checkpoint is
+  partitioning samples its input before shuffling it). That table is
   range-partitioned on the order, sorted within partitions, tagged with
   ``monotonically_increasing_id`` (partition in the high bits, position in
-  the low bits) and checkpointed again; the counts per partition (one small
-  row each reaches the driver) and the final numbering both read that
-  second checkpoint. Sampled range bounds differ from one execution to the
-  next, so counting and numbering must read the same materialised
-  partitions; the checkpoints also keep numbering stable when executors
-  are lost.
+  the low bits) and materialised again. The counts per partition are read
+  from the tag column alone (one small row per partition reaches the
+  driver) and each key is computed from the tag, so counting and numbering
+  see the same partitions even though sampled range bounds differ from one
+  execution to the next. The written tables also keep numbering stable
+  when executors are lost.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarstar.session import checkpoint_root, single_task_limit
+from cellarstar.session import materialize, single_task_limit
 
 _LOW_BITS = 33
 
@@ -59,12 +59,10 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
         return df.select(numbered.cast("bigint").alias(key), *df.columns)
     if method != "range":
         raise ValueError(method)
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.checkpoint(eager=True)
-    tagged = (base.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-                  .withColumn("_rid", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
+    base = materialize(df, "keys_input")
+    tagged = materialize(base.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                         .withColumn("_rid", F.monotonically_increasing_id()), "keys_tagged")
     part = F.shiftright(F.col("_rid"), _LOW_BITS)
     counts = sorted((r["p"], r["n"]) for r in
                     tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())

@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarstar.functions.dates import elapsed_years
-from cellarstar.operators.combine import consolidate, group_total, join_header_detail
+from cellarstar.operators.combine import (
+    consolidate, exact_sum, group_total, join_header_detail,
+)
 from cellarstar.operators.lookup import first_per_key, lookup_join, ordering_struct
 from cellarstar.operators.rules import band_case_rows, best_rule, best_rule_bucketed
 from cellarstar.operators.temporal import interval_join, validity_intervals
-from cellarstar.session import checkpoint_root
+from cellarstar.session import materialize as materialize_table
 from cellarstar.plans.masters import (
     AGE_BANDS, build_customer_master, build_employee_master, build_product_versions,
 )
@@ -37,6 +39,9 @@ LEGACY_SYSTEM = "Sis antiguo"
 
 LEGACY_LINE_KEYS = ["billing_id", "billing_date", "customer_id", "employee_id", "product_id",
                     "region"]
+# Invoice totals are summed as decimals with this many places (see group_total).
+INVOICE_TOTAL_SCALE = 9
+
 LINE_COLUMNS = ["billing_id", "sale_time", "customer_id", "employee_id", "product_id",
                 "quantity", "region", "source_system"]
 
@@ -151,7 +156,8 @@ def build_priced_lines(src: Sources, key_col: str | None = None,
 def build_invoice_lines(src: Sources, priced: DataFrame | None = None) -> DataFrame:
     """Priced lines with the gross total of their invoice number."""
     base = priced if priced is not None else build_priced_lines(src)
-    return group_total(base, ["billing_id"], "gross", "invoice_gross")
+    return group_total(base, ["billing_id"], "gross", "invoice_gross",
+                       decimal_scale=INVOICE_TOTAL_SCALE)
 
 
 def discount_rule_order() -> list[Column]:
@@ -216,7 +222,8 @@ def build_invoice_discounts(src: Sources) -> DataFrame:
 
 def build_invoice_totals(src: Sources) -> DataFrame:
     return build_priced_lines(src).groupBy("billing_id").agg(
-        F.sum("gross").alias("invoice_gross"), F.count(F.lit(1)).alias("lines"),
+        exact_sum("gross", INVOICE_TOTAL_SCALE).alias("invoice_gross"),
+        F.count(F.lit(1)).alias("lines"),
         F.count("gross").alias("priced_lines"))
 
 
@@ -293,15 +300,15 @@ def enrich_lines(src: Sources, priced: DataFrame, customers: DataFrame,
     """Ages, invoice total, discount and net on priced lines.
 
     The priced lines feed two branches (the invoice totals and the lines
-    they are joined back to). With ``materialize`` they are checkpointed
-    once to the shared checkpoint folder, so the scans, the header-detail
-    join and the legacy consolidation run once instead of once per branch.
+    they are joined back to). With ``materialize`` they are written once as
+    a Parquet table in the shared checkpoint folder, so the scans, the
+    header-detail join and the legacy consolidation run once instead of
+    once per branch, and the totals pass reads only two columns.
     Without it the plan stays lazy, which suits selective filters (tracing
     one invoice) that Catalyst pushes into both branches' scans.
     """
     if materialize:
-        checkpoint_root(src.spark)
-        priced = priced.checkpoint(eager=True)
+        priced = materialize_table(priced, "priced_lines")
     with_total = build_invoice_lines(src, priced)
     with_ages = attach_ages(with_total, customers, employees, *people_bounds(src))
     discounted = attach_discount(with_ages, src)

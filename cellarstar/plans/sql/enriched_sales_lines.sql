@@ -34,7 +34,8 @@ WITH versions AS (
          CAST(floor((CAST(p.sale_time AS DATE) - c.birth_date) / 365.25) AS INTEGER) AS customer_age,
          CAST(floor((CAST(p.sale_time AS DATE) - e.birth_date) / 365.25) AS INTEGER) AS employee_age,
          CAST(floor((CAST(p.sale_time AS DATE) - e.hire_date) / 365.25) AS INTEGER) AS employee_tenure,
-         sum(p.gross) OVER (PARTITION BY p.billing_id) AS invoice_gross
+         CAST(sum(CAST(p.gross AS DECIMAL(38,9))) OVER (PARTITION BY p.billing_id) AS DOUBLE)
+           AS invoice_gross
   FROM priced p LEFT JOIN cust c ON c.customer_id = p.customer_id
   LEFT JOIN emp e ON e.employee_id = p.employee_id
 ), banded AS (

@@ -94,6 +94,22 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{base}/cellarstar"
 
 
+def materialize(df, label: str):
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder
+    and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` (a lost executor re-reads
+    the table instead of recomputing the plan), and because the copy is
+    columnar, later passes read only the columns they use. Each call writes
+    a new folder; the library never deletes it (checkpoint-folder retention
+    is left to the cluster's storage rules).
+    """
+    spark = df.sparkSession
+    path = path_join(checkpoint_root(spark), "cellarstar-materialized", new_run_id(), label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_id() -> str:
     """A fresh token naming the folders one run writes (never reused)."""
     return uuid.uuid4().hex[:16]
@@ -105,7 +121,7 @@ def path_join(*parts: str) -> str:
 
 
 __all__ = [
-    "build_session", "broadcast_limit", "single_task_limit", "checkpoint_root",
+    "build_session", "broadcast_limit", "single_task_limit", "checkpoint_root", "materialize",
     "ensure_checkpoint_dir", "warehouse_root", "new_run_id", "path_join",
     "int_setting",
 ]
