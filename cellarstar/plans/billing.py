@@ -109,7 +109,6 @@ def version_intervals(versions: DataFrame, key_col: str | None = None) -> DataFr
 def attach_versions(lines: DataFrame, intervals: DataFrame, key_col: str | None = None,
                     known_rows: int | None = None) -> DataFrame:
     """Add unit_price, unit_litres (and product_key) from the version in force."""
-
     renamed = intervals.select("product_id", "valid_from", "valid_to",
                                F.col("price").alias("_price"),
                                F.col("capacity_litres").alias("_cap"),

@@ -14,7 +14,7 @@ from cellarstar.operators.quality import orphan_audit, reconcile_keys
 from cellarstar.plans.billing import (
     CURRENT_SYSTEM, LEGACY_SYSTEM, build_enriched_lines, build_header_detail_lines,
     build_invoice_discounts, build_invoice_totals, build_legacy_consolidation,
-    build_price_intervals, build_priced_lines, build_sale_ages, build_unified_lines,
+    build_priced_lines, build_sale_ages, build_unified_lines,
 )
 from cellarstar.plans.masters import build_customer_master
 from cellarstar.plans.warehouse import build_dim_product, dim_versions

@@ -16,7 +16,6 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LATIN_1 = "ISO-8859-1"
