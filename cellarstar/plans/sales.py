@@ -115,6 +115,9 @@ def billing_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_audit(per_customer, build_customer_master(src), "customer_id")
 
 
+TRACE_INVOICE_KEY = "spark.cellarstar.traceInvoice"
+
+
 def default_trace_invoice(src: Sources) -> int | None:
     """An invoice number worth tracing: the smallest one used by both systems,
     else the smallest one with lines (one scalar from a distributed aggregate)."""
@@ -129,12 +132,15 @@ def default_trace_invoice(src: Sources) -> int | None:
 def invoice_trace(spark: SparkSession, source_dir: str, invoice_id: int | None = None) -> DataFrame:
     """All enriched lines of one invoice number (both systems).
 
+    The invoice comes from ``invoice_id``, else the session setting
+    ``spark.cellarstar.traceInvoice``, else :func:`default_trace_invoice`.
     The filter is pushed below the joins and aggregates to the scans, so
     tracing one invoice reads only the row groups that can hold it.
     """
     src = _src(spark, source_dir)
     if invoice_id is None:
-        invoice_id = default_trace_invoice(src)
+        configured = spark.conf.get(TRACE_INVOICE_KEY, None)
+        invoice_id = int(configured) if configured else default_trace_invoice(src)
     return build_enriched_lines(src, materialize=False).where(
         F.col("billing_id") == F.lit(invoice_id))
 

@@ -52,6 +52,11 @@ def test_invoice_trace_equals_filtering_all_lines(spark, small_dir):
     full = sales.enriched_sales_lines(spark, small_dir).where(F.col("billing_id") == invoice)
     assert sorted(map(tuple, traced.collect())) == sorted(map(tuple, full.collect()))
     assert sales.invoice_trace(spark, small_dir, invoice_id=-12345).count() == 0
+    spark.conf.set(sales.TRACE_INVOICE_KEY, str(invoice))
+    try:
+        assert sales.invoice_trace(spark, small_dir).count() == traced.count()
+    finally:
+        spark.conf.unset(sales.TRACE_INVOICE_KEY)
 
 
 def test_largest_invoices_ranked(spark, small_dir):
