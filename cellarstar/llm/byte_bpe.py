@@ -16,7 +16,6 @@ none, each give their own result.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterator
 
@@ -122,24 +121,30 @@ def encode(docs: DataFrame, rank_lines: bytes, chunk_chars: int = CHUNK_CHARS,
     return short.mapInArrow(to_ids, PIECES).unionByName(pieces.mapInArrow(to_ids, PIECES))
 
 
-def digests(pieces: DataFrame) -> DataFrame:
-    """Per document the number of tokens and SHA-256 of its ids and decoded bytes."""
+def whole(pieces: DataFrame) -> DataFrame:
+    """Per document doc_id, n_tokens, ids and bytes, pieces joined in order."""
+
+    def join(rows):
+        rows = rows.sort_values("part")
+        return rows.iloc[:1][["doc_id"]].assign(n_tokens=rows["n_tokens"].sum(), ids=b"".join(rows["ids"]),
+                                                bytes=b"".join(rows["bytes"]))
+
+    return (pieces.where("row = 0").select("doc_id", "n_tokens", "ids", "bytes")
+            .unionByName(pieces.where("row > 0").groupBy("doc_id", "row")
+                         .applyInPandas(join, "doc_id long, n_tokens long, ids binary, bytes binary")))
 
-    def joined(rows):
-        first = rows.sort_values("part")
-        return first.iloc[:1][["doc_id"]].assign(
-            n_tokens=first["n_tokens"].sum(),
-            ids_sha256=hashlib.sha256(b"".join(first["ids"])).hexdigest(),
-            decoded_sha256=hashlib.sha256(b"".join(first["bytes"])).hexdigest())
 
-    whole = pieces.where("row = 0").select(
+def token_digests(docs: DataFrame, rank_lines: bytes, chunk_chars: int = CHUNK_CHARS,
+                  overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
+    """Per document the number of tokens and SHA-256 of its ids and decoded bytes."""
+    return whole(encode(docs, rank_lines, chunk_chars, overlap_chars)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
-    parts = pieces.where("row > 0").groupBy("doc_id", "row").applyInPandas(
-        joined, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-    return whole.unionByName(parts)
 
 
-def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def rank_file(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
+def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return digests(encode(read_table(spark, source_dir, "documents"), read_ranks(os.path.join(folder, RANK_FILE))))
+    return token_digests(read_table(spark, source_dir, "documents"), read_ranks(rank_file(tokenizer_dir)))

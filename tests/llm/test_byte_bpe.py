@@ -1,16 +1,14 @@
 import hashlib
-import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cellarstar.llm import byte_bpe
 
 
 @pytest.fixture(scope="module")
 def ranks():
-    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    return byte_bpe.read_ranks(byte_bpe.rank_file())
 
 
 def expected(codec, text):
@@ -27,17 +25,17 @@ TEXTS = [None, "", " ", "it's  we'll\n\n go", "a" * 300, "x1 " * 90, "!" * 70 +
 @pytest.mark.parametrize("chunk,overlap", [(32_768, 512), (40, 16), (25, 25)])
 def test_ids_and_bytes_equal_encoding_at_once(spark, ranks, chunk, overlap):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, row string")
-    got = byte_bpe.digests(byte_bpe.encode(docs, ranks, chunk, overlap)).collect()
+    got = byte_bpe.token_digests(docs, ranks, chunk, overlap).collect()
     codec = byte_bpe.encoding(ranks)
     assert {r[0]: tuple(r[1:]) for r in got} == {i: expected(codec, t) for i, t in enumerate(TEXTS)}
 
 
 def test_repeated_and_missing_ids_keep_their_rows(spark, ranks):
     docs = spark.createDataFrame([(1, "a b " * 30), (1, "a b " * 30), (None, "c")], "doc_id long, text string")
-    got = byte_bpe.digests(byte_bpe.encode(docs, ranks, 30, 10)).groupBy("doc_id").count()
+    got = byte_bpe.token_digests(docs, ranks, 30, 10).groupBy("doc_id").count()
     assert {tuple(r) for r in got.collect()} == {(1, 2), (None, 1)}
 
 
 def test_empty_table(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert byte_bpe.digests(byte_bpe.encode(docs, ranks)).where(F.lit(True)).count() == 0
+    assert byte_bpe.token_digests(docs, ranks).count() == 0
