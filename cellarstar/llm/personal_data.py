@@ -37,7 +37,7 @@ CONTEXT_CHARS = 80
 BEFORE = r"(\S+\s+\S+\s+\S+)\s*$"
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.8
-ROUNDS = 4
+ROUNDS = 3
 
 
 def valid() -> F.Column:

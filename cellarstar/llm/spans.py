@@ -13,12 +13,17 @@ def matches(text: Column, pattern: str, kind: str, context: int) -> Column:
     ``after`` are up to ``context`` characters around the match. The same regular
     expression splits and extracts, so both see the same matches.
     """
-    gaps = F.split(text, pattern, -1)
-    return F.zip_with(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.sequence(F.lit(0), F.size(gaps) - 1),
-        lambda match, i: F.struct(F.lit(kind).alias("kind"), i.alias("place"), F.length(F.get(gaps, i)).alias("gap"), match.alias("match"),
-                                  F.right(F.get(gaps, i), F.lit(context)).alias("before"),
-                                  F.left(F.get(gaps, i + 1), F.lit(context)).alias("after")))
+    both = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"),
+                            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")))
+
+    def listed(x):
+        gaps = x["gaps"]
+        return F.zip_with(x["found"], F.sequence(F.lit(0), F.size(gaps) - 1), lambda match, i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("place"), F.length(F.get(gaps, i)).alias("gap"), match.alias("match"),
+            F.right(F.get(gaps, i), F.lit(context)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(context)).alias("after")))
+
+    # The array of one struct binds what both patterns found, so that a text is searched once and not for every match.
+    return F.get(F.transform(both, listed), F.lit(0))
 
 
 def located(rows: DataFrame, arrays: list[Column]) -> DataFrame:
