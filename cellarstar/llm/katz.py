@@ -31,7 +31,7 @@ from cellarstar.llm.common import blocks, in_fold, read_table, texts
 from cellarstar.session import materialize
 
 CLASSES = 2048
-# The frequent words are chosen on so many training documents at most; all counts are over all of them.
+# The frequent words are chosen on about so many training documents; all counts are over all of them.
 VOCABULARY_DOCS = 4000
 OTHER, END = 0, 1
 MAX_DISCOUNTED = 5
@@ -46,7 +46,8 @@ def tokens(text: str) -> list[bytes]:
 
 def frequent_words(training: DataFrame, classes: int) -> dict[bytes, int]:
     """Class numbers from 2 for the most frequent words of a sample of the training documents."""
-    some = training.orderBy(F.xxhash64("doc_id", F.lit(23))).limit(VOCABULARY_DOCS)
+    share = min(1.0, VOCABULARY_DOCS / max(1, training.count()))
+    some = training.where(F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1 << 30)) < share * (1 << 30))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
