@@ -105,11 +105,23 @@ def build_product_lines(src: Sources) -> DataFrame:
     return src.memo("product_lines", lambda: classify_products(src.products))
 
 
+def build_product_attributes(src: Sources) -> DataFrame:
+    """One row per product id, so that joins by id never multiply rows.
+
+    Of an id's differing list rows the one with the smallest name counts, then
+    the one with the smallest volume text; missing values come last.
+    """
+    order = [F.col("product_name").isNull(), "product_name", F.col("volume").isNull(), "volume"]
+    columns = ["product_name", "volume", "category", "is_diet", "capacity_litres"]
+    return src.memo("product_attributes", lambda: build_product_lines(src).where("product_id IS NOT NULL")
+                    .groupBy("product_id").agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("a"))
+                    .select("product_id", "a.*"))
+
+
 def build_product_versions(src: Sources) -> DataFrame:
     """Every price row with the attributes of its product (NULL if unlisted)."""
     def build():
-        attrs = build_product_lines(src).where(F.col("product_id").isNotNull())
-        return lookup_join(src.prices, attrs, "product_id", "left",
+        return lookup_join(src.prices, build_product_attributes(src), "product_id", "left",
                            known_rows=src.rows("products")).select(
             "product_id", "price_date", "price", "product_name", "volume", "category",
             "is_diet", "capacity_litres")

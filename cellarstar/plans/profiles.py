@@ -20,7 +20,7 @@ from cellarstar.operators.quality import (
 from cellarstar.plans.billing import build_price_intervals
 from cellarstar.plans.masters import (
     RETAIL, WHOLESALE, build_customer_master, build_customer_raw_rows, build_customer_union,
-    build_employee_master, build_product_lines, build_product_versions, employee_date,
+    build_employee_master, build_product_attributes, build_product_lines, build_product_versions, employee_date,
 )
 from cellarstar.sources.raw import Sources
 
@@ -114,10 +114,15 @@ def customer_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def birth_date_text_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Smallest and largest raw birth-date text per customer file."""
     rows = build_customer_raw_rows(_src(spark, source_dir))
-    return rows.groupBy("customer_type").agg(
-        F.min("birth_date").alias("min_text"), F.max("birth_date").alias("max_text"),
-        F.count("birth_date").alias("non_null"),
-        F.count_if(F.col("birth_date").isNull()).alias("nulls"))
+
+    def of_file(customer_type: str) -> DataFrame:  # an empty file has its row too
+        return rows.where(F.col("customer_type") == customer_type).agg(
+            F.lit(customer_type).alias("customer_type"),
+            F.min("birth_date").alias("min_text"), F.max("birth_date").alias("max_text"),
+            F.count("birth_date").alias("non_null"),
+            F.count_if(F.col("birth_date").isNull()).alias("nulls"))
+
+    return of_file("Retail").unionByName(of_file("Wholesale"))
 
 
 def blank_customer_cities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,15 +231,13 @@ def current_price_list(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     iv = build_price_intervals(src).where("valid_from IS NOT NULL")
     current = iv.where("valid_to IS NULL").select("product_id", "valid_from", "price")
-    previous = iv.select("product_id", F.col("valid_to").alias("_next"),
+    previous = iv.select(F.col("product_id").alias("_product"), F.col("valid_to").alias("_next"),
                          F.col("price").alias("previous_price"))
-    with_prev = current.join(previous, (current["product_id"] == previous["product_id"])
-                             & (current["valid_from"] == previous["_next"]), "left") \
-        .drop(previous["product_id"]).drop("_next")
+    with_prev = current.join(previous, (F.col("product_id") == F.col("_product"))
+                             & (F.col("valid_from") == F.col("_next")), "left").drop("_product", "_next")
     all_products = src.prices.select("product_id").distinct()
     base = all_products.join(with_prev, "product_id", "left")
-    attrs = build_product_lines(src).where("product_id IS NOT NULL").select(
-        "product_id", "product_name", "category", "capacity_litres")
+    attrs = build_product_attributes(src).select("product_id", "product_name", "category", "capacity_litres")
     return base.join(attrs, "product_id", "left").select(
         "product_id", "valid_from", "price", "previous_price", "product_name", "category",
         "capacity_litres")

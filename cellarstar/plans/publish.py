@@ -22,7 +22,7 @@ from cellarstar.plans.star import integrity_report
 from cellarstar.plans.warehouse import (
     STAR_DDL, STAR_TABLES, build_dim_age_band, build_dim_calendar, build_dim_customer,
     build_dim_employee, build_dim_geography, build_dim_product, build_fact_sales_rows,
-    build_fact_stock, build_star, key_fact_sales, star_columns,
+    build_fact_stock, build_star, key_fact_sales, star_columns, dated_years,
 )
 from cellarstar.sources.raw import RAW_TABLES, Sources
 from cellarstar.sources.sinks import TableStore, register_views, row_counts
@@ -103,10 +103,7 @@ def rebuild_warehouse(src: Sources, store: TableStore) -> DataFrame:
     bound = src.rows("billing_detail", "billing_legacy")
     store.write("fact_sales", key_fact_sales(rows, bound))
     store.write("fact_stock", build_fact_stock(src, written["dim_product"]))
-    sales_years = store.read_version("fact_sales").select(F.year("date_key").alias("year"))
-    stock_years = store.read_version("fact_stock").select(F.year("date_key").alias("year"))
-    years = sales_years.unionByName(stock_years).where("year IS NOT NULL AND year <> 1900") \
-        .distinct()
+    years = dated_years(store.read_version("fact_sales"), store.read_version("fact_stock"))
     store.write("dim_calendar", build_dim_calendar(src, years=years))
     tables = {name: store.read_version(name) for name in STAR_TABLES}
     violations = integrity_report(tables).limit(20).collect()

@@ -10,6 +10,7 @@ their own dense keys with the range-partitioned numbering of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,9 +181,13 @@ def stock_rows(src: Sources) -> DataFrame:
 
 def fact_years(src: Sources) -> DataFrame:
     """Distinct years with a dated sale line or stock reading."""
-    sales = build_unified_lines(src).select(F.year("sale_time").alias("year"))
-    stock = stock_rows(src).select(F.year("date_key").alias("year"))
-    return sales.unionByName(stock).where("year IS NOT NULL").distinct()
+    return dated_years(build_unified_lines(src).select(F.to_date("sale_time").alias("date_key")), stock_rows(src))
+
+
+def dated_years(*facts: DataFrame) -> DataFrame:
+    """Distinct years of ``date_key`` over all ``facts``, leaving out the unknown day itself."""
+    dates = reduce(DataFrame.unionByName, [f.select("date_key") for f in facts])
+    return dates.where(F.col("date_key") != F.lit(UNKNOWN_DATE).cast("date")).select(F.year("date_key").alias("year")).distinct()
 
 
 def build_dim_calendar(src: Sources, years: DataFrame | None = None) -> DataFrame:
@@ -192,7 +197,9 @@ def build_dim_calendar(src: Sources, years: DataFrame | None = None) -> DataFram
                              holiday_rows=src.rows("holidays"))
         unknown = {"date_key": _date(UNKNOWN_DATE), "day": 1, "month": 1, "year": 1900,
                    "day_name": UNKNOWN_LABEL, "month_name": UNKNOWN_LABEL}
-        return add_unknown_member(days.select(*star_columns("dim_calendar")), unknown)
+        # In a calendar with the whole year 1900 the unknown member stands for its first day.
+        known = days.where(F.col("date_key") != F.lit(UNKNOWN_DATE).cast("date"))
+        return add_unknown_member(known.select(*star_columns("dim_calendar")), unknown)
     return src.memo("dim_calendar", build) if years is None else build()
 
 

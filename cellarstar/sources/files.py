@@ -6,6 +6,7 @@ bad extract stops the load instead of producing NULLs.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import sys
@@ -16,7 +17,8 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 LATIN_1 = "ISO-8859-1"
 
@@ -32,18 +34,21 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: Stru
     Padding is kept (no whitespace trimming), quoting is off, LF and CRLF
     line ends are both accepted, and a line with the wrong number of fields
     fails the read. An empty field is NULL when ``retain_nulls`` is true,
-    otherwise the empty string.
+    otherwise the empty string. Lines are read as text and split here, because
+    the CSV source skips lines whose fields are all blank.
     """
-    reader = (spark.read.schema(schema)
-              .option("sep", sep).option("header", "false").option("quote", "")
-              .option("escape", "").option("encoding", encoding).option("mode", "FAILFAST")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
-    df = reader.csv(paths if isinstance(paths, str) else list(paths))
-    if retain_nulls:
-        return df
-    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.fillna("", subset=strings)
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    fields = F.split(F.decode(F.col("value").cast("binary"), encoding), re.escape(sep), -1)
+    wrong = F.raise_error(F.concat(F.lit(f"expected {len(struct)} fields: "), F.left(F.col("value"), F.lit(200))))
+    rows = lines.select(F.when(F.size(fields) == len(struct), fields).otherwise(wrong.cast("array<string>")).alias("fields"))
+
+    def field(i: int, f: StructField):
+        empty_is_null = retain_nulls or f.dataType.simpleString() != "string"
+        value = F.nullif(F.col("fields")[i], F.lit("")) if empty_is_null else F.col("fields")[i]
+        return value.cast(f.dataType).alias(f.name)
+
+    return rows.select(*(field(i, f) for i, f in enumerate(struct.fields)))
 
 
 def read_xml(spark: SparkSession, paths: str | Sequence[str], row_tag: str,
@@ -68,6 +73,8 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)")
+# Date cells hold days since this moment.
+SERIAL_DAY_ZERO = dt.datetime(1899, 12, 30)
 
 
 def _column_index(ref: str) -> int:
@@ -126,8 +133,11 @@ def xlsx_sheet_rows(content: bytes, sheet: str) -> list[list[object]]:
 
 
 def _coerce(value, type_name: str):
-    if value is None or value == "":
+    if value is None or (value == "" and type_name != "string"):
         return None
+    if type_name in ("date", "timestamp", "timestamp_ntz") and isinstance(value, float):
+        moment = SERIAL_DAY_ZERO + dt.timedelta(seconds=round(value * 86_400))
+        return moment.date() if type_name == "date" else moment
     if type_name in ("double", "float"):
         return float(value)
     if type_name in ("bigint", "int", "smallint", "tinyint"):
@@ -147,7 +157,8 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructT
     Workbooks are listed with the ``binaryFile`` source and decoded one per
     input row inside ``mapInPandas``, so the files are spread over the
     executors. The header must name the schema's columns in order; a
-    missing sheet or header fails the job. An empty cell is NULL.
+    missing sheet or header fails the job. A cell without a value is NULL, one with
+    empty text the empty string, and a blank row a row of NULLs.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = [f.name for f in struct.fields]
@@ -167,8 +178,6 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructT
                     raise ValueError(f"{path}: header {header} does not match {names}")
                 for row in rows[1:]:
                     padded = (list(row) + [None] * len(names))[:len(names)]
-                    if all(v is None for v in padded):
-                        continue
                     out.append([_coerce(v, t) for v, t in zip(padded, types)])
             yield pd.DataFrame(out, columns=names)
 

@@ -25,18 +25,28 @@ def stream_table(src: Sources, name: str, path: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table as a file stream with its declared schema.
 
-    ``path`` is a folder receiving new files; by default the table's file
-    in the sources folder is selected with a name filter.
+    ``path`` is a folder receiving new files. By default it is the table's
+    folder, or the table's file is selected with a name filter.
     """
     reader = src.spark.readStream.schema(raw_schema(name)).format(src.fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    table = f"{src.folder}/{src.layout.format(name=name)}"
+    if path is None and is_folder(src.spark, table):
+        path = table
     if path is None:
         reader = reader.option("pathGlobFilter", src.layout.format(name=name))
         return reader.load(src.folder)
     return reader.load(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return found.exists(target) and found.getFileStatus(target).isDirectory()
+
+
 def epoch_sink(output: str):
     """foreachBatch writer: one folder per batch id, rewritten if replayed."""
     def write(batch: DataFrame, epoch_id: int) -> None:
