@@ -1,14 +1,17 @@
-"""Scores texts by a language model with Katz backoff.
-
-Frequent words are classes of their own and the other words share one class.
-Class pairs are counted over all training documents; Good-Turing discounts free
-some probability for pairs never seen, and the backoff weight of each context
-passes exactly that on, so that the probabilities after every context sum to 1. A
-word's probability is that of its class after the class before it, times its share
-of the class. The model's size depends on the number of classes alone, while the
-counts of the other words are exact, of any number, and stay distributed: tasks
-send the owners of word hashes what their documents hold, and get sums per
-document back. As frequent words never travel, no owner has a hot key.
+"""Scores texts by a bigram language model with Katz backoff over all words.
+
+A word pair seen in training has its Good-Turing discounted count over that of its
+context, the word before. What the discounts free goes to the words never seen after
+the context, in proportion to their single counts. Each context frees a tenth of an
+occurrence more, so that every one leaves room, and the probabilities of all words
+and of one unknown word after any context sum to exactly 1.
+
+Pairs of two frequent words are counted in one table that every task holds. All other
+pairs travel to the owner of their rarer word: tasks send what their documents hold,
+and owners return sums per document and, per context, the numbers that its backoff
+weight needs. Those weights form a table of all contexts, which is joined to the
+unseen pairs. As pairs of frequent words never travel, no owner has a hot key. Words
+are known by 63-bit hashes.
 
 Tokens are words in lower case (A-Z) and one end per text, which is also the
 context of the first word. A null text counts as empty and has the end alone. Rows
@@ -20,11 +23,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.llm.common import blocks, in_fold, read_table, texts
@@ -33,19 +37,34 @@ from cellarstar.session import materialize
 CLASSES = 2048
 # The frequent words are chosen on about so many training documents; all counts are over all of them.
 VOCABULARY_DOCS = 4000
-OTHER, END = 0, 1
+END, OTHER = 0, 1
 MAX_DISCOUNTED = 5
 ADDED = 0.1
-TOKENS_PER_OWNER = 1 << 23
+TOKENS_PER_OWNER = 1 << 22
 CHARS_AT_ONCE = 16_000_000
 
+# What owners return: sums of a document, sums of a context, pairs never seen, and totals.
+DOCUMENT, CONTEXT, UNSEEN, TOTAL = range(4)
+# How many pairs have been seen once, twice and so on; the last one only serves the discounts.
+TIMES = [f"seen_{r}" for r in range(1, MAX_DISCOUNTED + 2)]
+ANSWER = "kind int, doc_id long, context long, known double, logs double, pair_logs double, mass double, " + ", ".join(f"{c} double" for c in TIMES)
+
+
+class Numbers(dict):
+    """Numbers of words: those of frequent words are given, the others are hashes."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = xxhash.xxh64_intdigest(word) >> 1
+        return number
+
 
 def tokens(text: str) -> list[bytes]:
-    return text.encode().lower().split()
+    """The words and the end, which is the empty word."""
+    return [*text.encode().lower().split(), b""]
 
 
 def frequent_words(training: DataFrame, classes: int) -> dict[bytes, int]:
-    """Class numbers from 2 for the most frequent words of a sample of the training documents."""
+    """Numbers from 2 for the most frequent words of a sample of the training documents, and that of the end."""
     share = min(1.0, VOCABULARY_DOCS / max(1, training.count()))
     some = training.where(F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1 << 30)) < share * (1 << 30))
 
@@ -53,151 +72,189 @@ def frequent_words(training: DataFrame, classes: int) -> dict[bytes, int]:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update(tokens(text))
+                seen.update(tokens(text)[:-1])
         top = seen.most_common(8 * classes)
         yield pd.DataFrame({"word": [w for w, _ in top], "n": [n for _, n in top]})
 
     top = (some.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(classes - 2).collect())
-    return {bytes(r.word): i for i, r in enumerate(top, 2)}
+    return {b"": END} | {bytes(r.word): i for i, r in enumerate(top, 2)}
 
 
-def batches_of_tokens(batches: Iterator[pd.DataFrame], vocabulary: dict[bytes, int]):
-    """doc_id, training flag, lengths, classes of all tokens and the words of class OTHER, of some texts at a time."""
+def numbered(batches: Iterator[pd.DataFrame], vocabulary: dict[bytes, int]):
+    """doc_id, training flag, number of tokens, words and contexts, of some texts at a time."""
     for batch in batches:
         size = np.cumsum(batch["text"].str.len()) // CHARS_AT_ONCE
         for _, rows in batch.groupby(size.to_numpy(), sort=False):
             found = [tokens(t) for t in rows["text"]]
-            lengths = np.fromiter((len(x) + 1 for x in found), np.int64, len(found))
-            classes = np.fromiter((c for x in found for c in (*(vocabulary.get(w, OTHER) for w in x), END)), np.int64, lengths.sum())
-            others = [w for x in found for w in x if w not in vocabulary]
-            yield rows["doc_id"], rows["training"].to_numpy(), lengths, classes, others
-
-
-def before(classes: np.ndarray) -> np.ndarray:
-    """The context of every token; texts follow one another, each after an end."""
-    return np.concatenate(([END], classes[:-1]))
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            words = np.fromiter(map(Numbers(vocabulary).__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
+            yield rows["doc_id"], rows["training"].to_numpy(), lengths, words, np.concatenate(([END], words[:-1]))
 
 
 def pair_counts(docs: DataFrame, vocabulary: dict[bytes, int], classes: int) -> np.ndarray:
-    """How often each class follows each class in the training documents."""
+    """How often each frequent word follows each other one in training; all other words are OTHER."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(classes * classes, np.int64)
-        for _, _, _, own, _ in batches_of_tokens(batches, vocabulary):
-            total += np.bincount(before(own) * classes + own, minlength=len(total))
+        for _, _, _, words, contexts in numbered(batches, vocabulary):
+            own, before = (np.where(x < classes, x, OTHER) for x in (words, contexts))
+            total += np.bincount(before * classes + own, minlength=len(total))
         pair = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pair, "n": total[pair]})
 
-    counts = materialize(docs.where("training").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "class-pairs")
+    counts = materialize(docs.where("training").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "frequent-pairs")
     found = np.zeros(classes * classes, np.int64)
-    table = counts.toArrow()  # at most one row per pair of classes
+    table = counts.toArrow()  # at most one row per pair of frequent words
     found[table["pair"].to_numpy()] = table["n"].to_numpy()
     return found.reshape(classes, classes)
 
 
-def discounts(pairs: np.ndarray) -> np.ndarray:
-    """Good-Turing factors for counts up to MAX_DISCOUNTED, and 1 for larger ones.
+def discounts(n: np.ndarray) -> np.ndarray:
+    """Good-Turing factors for pairs seen 1 to MAX_DISCOUNTED times; ``n`` has the number of pairs seen 1, 2, ... times.
 
-    Where the counts of counts give no factor between 0 and 1, half an occurrence is taken off.
+    Where these numbers give no factor between 0 and 1, half an occurrence is taken off.
     """
-    n = np.bincount(np.minimum(pairs[pairs > 0], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3).astype(float)
     r = np.arange(1, MAX_DISCOUNTED + 1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        rest = (MAX_DISCOUNTED + 1) * n[MAX_DISCOUNTED + 1] / n[1]
-        factor = ((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest)
-    good = np.isfinite(factor) & (factor > 0) & (factor < 1)
-    return np.concatenate(([0.0], np.where(good, factor, 1 - 0.5 / r), [1.0]))
-
-
-def katz_table(pairs: np.ndarray) -> np.ndarray:
-    """log10 probability of every class (column) after every class (row)."""
-    single = (pairs.sum(axis=0) + ADDED) / (pairs.sum() + ADDED * len(pairs))
-    factor, out = discounts(pairs), np.empty(pairs.shape, np.float32)
-    for context, row in enumerate(pairs):
-        seen = row > 0
-        kept = row * factor[np.minimum(row, MAX_DISCOUNTED + 1)] / max(1, row.sum())
-        if seen.all():
-            kept /= kept.sum()
-        elif kept.sum() > 1 - 1e-9:  # large counts only: one more occurrence makes room for the unseen
-            kept *= row.sum() / (row.sum() + 1)
-        backoff = (1 - kept.sum()) / max(single[~seen].sum(), 1e-300)
-        out[context] = np.log10(np.where(seen, kept, backoff * single))
-    return out
-
-
-def other_words(docs: DataFrame, vocabulary: dict[bytes, int], owners: int) -> DataFrame:
-    """Sums over the words of class OTHER: doc_id, n, known and logs; rows with ``distinct`` count the words seen in training."""
+        rest = (MAX_DISCOUNTED + 1) * n[MAX_DISCOUNTED] / n[0]
+        factor = ((r + 1) * n[1:] / (r * n[:-1]) - rest) / (1 - rest)
+    return np.where(np.isfinite(factor) & (factor > 0) & (factor < 1), factor, 1 - 0.5 / r)
+
+
+def exchanged(docs: DataFrame, vocabulary: dict[bytes, int], counts: np.ndarray, owners: int) -> DataFrame:
+    """What the owners of the other pairs return, in the columns of ANSWER."""
+    classes = len(counts)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for doc_id, training, lengths, classes, others in batches_of_tokens(batches, vocabulary):
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, others), np.uint64, len(others))
-            row = np.repeat(np.arange(len(lengths)), lengths)[classes == OTHER]
-            order = np.lexsort((row, hashes))
-            hashes, row = hashes[order], row[order]
-            cuts = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32), np.arange(owners + 1))
+        for doc_id, training, lengths, words, contexts in numbered(batches, vocabulary):
+            at = np.flatnonzero((words >= classes) | (contexts >= classes))
+            row, words, contexts = np.repeat(np.arange(len(lengths)), lengths)[at], words[at], contexts[at]
+            key = np.where(words >= classes, words, contexts)
+            partner = np.where(words >= classes, contexts, ~words)  # negative: it follows the key
+            order = np.lexsort((partner, key))
+            row, key, partner = row[order], key[order], partner[order]
+            cuts = np.searchsorted((key >> 31) * owners >> 32, np.arange(owners + 1))
             for owner, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
-                    words, n = np.unique(hashes[a:b], return_counts=True)
+                    first = np.flatnonzero(np.concatenate(([True], (np.diff(key[a:b]) != 0) | (np.diff(partner[a:b]) != 0))))
+                    keys, partners = np.unique(key[a:b][first], return_counts=True)
                     used, slot = np.unique(row[a:b], return_inverse=True)
-                    starts = np.cumsum(n) - n
                     yield pd.DataFrame({
-                        "owner": [owner], "words": [words.tobytes()], "n": [n.astype(np.uint32).tobytes()],
-                        "learned": [np.add.reduceat(training[row[a:b]], starts, dtype=np.uint32).tobytes()],
-                        "docs": [doc_id.iloc[used].astype("Int64").tolist()], "slots": [slot.astype(np.uint16 if len(used) < 65536 else np.uint32).tobytes()]})
+                        "owner": [owner], "keys": [keys.tobytes()], "partners": [partners.astype(np.uint32).tobytes()],
+                        "partner": [partner[a:b][first].tobytes()], "n": [np.diff(first, append=b - a).astype(np.uint32).tobytes()],
+                        "learned": [np.add.reduceat(training[row[a:b]], first, dtype=np.uint32).tobytes()],
+                        "docs": [doc_id.iloc[used].astype("Int64").tolist()], "slots": [slot.astype(np.uint32).tobytes()]})
 
     def answer(sent: pd.DataFrame) -> pd.DataFrame:
-        words, n, learned = ([np.frombuffer(x, t) for x in sent[c]] for c, t in (("words", np.uint64), ("n", np.uint32), ("learned", np.uint32)))
-        distinct, at = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(at, np.concatenate(learned), len(distinct))
-        out, done = [pd.DataFrame({"distinct": [float((total > 0).sum())]})], 0
-        for own, times, docs, slots in zip(words, n, sent["docs"], sent["slots"]):
-            count = np.repeat(total[at[done:done + len(own)]], times)
-            done += len(own)
-            slot = np.frombuffer(slots, np.uint16 if len(docs) < 65536 else np.uint32)
-            out.append(pd.DataFrame({"doc_id": pd.array([None if pd.isna(d) else int(d) for d in docs], "Int64"), "n": np.bincount(slot, minlength=len(docs)),
-                                     "known": np.bincount(slot, count > 0), "logs": np.bincount(slot, np.log10(count + ADDED))}))
-        return pd.concat(out)[["doc_id", "n", "known", "logs", "distinct"]]
-
-    sent = docs.mapInPandas(send, "owner int, words binary, n binary, learned binary, docs array<long>, slots binary")
-    return sent.groupBy("owner").applyInPandas(answer, "doc_id long, n double, known double, logs double, distinct double")
-
-
-def score(docs: DataFrame, training: F.Column, classes: int = CLASSES) -> DataFrame:
+        keys, partners, partner, n, learned, slots = (
+            [np.frombuffer(x, t) for x in sent[c]] for c, t in
+            (("keys", np.int64), ("partners", np.uint32), ("partner", np.int64), ("n", np.uint32), ("learned", np.uint32), ("slots", np.uint32)))
+        sizes = [len(x) for x in partner]
+        key, partner, learned = np.concatenate([np.repeat(*x) for x in zip(keys, partners)]), np.concatenate(partner), np.concatenate(learned)
+        names, key = np.unique(key, return_inverse=True)
+        follows = partner < 0
+        single = np.bincount(key, np.where(follows, 0, learned), len(names))[key]
+        single[follows] = counts[~partner[follows]]
+        context = np.where(follows, names[key], partner)
+        mixed = partner * np.int64(0x1E3779B97F4A7C15) + key * np.int64(0x42B2AE3D27D4EB4F)
+        _, first, pair = np.unique(mixed, return_index=True, return_inverse=True)
+        count = np.bincount(pair, learned)
+
+        first, times = first[count > 0], count[count > 0].astype(np.int64)
+        contexts, at = np.unique(context[first], return_inverse=True)
+        out = [pd.DataFrame({"kind": [TOTAL], "known": [float(len(np.unique(key[first][~follows[first]])))]}),
+               pd.DataFrame({"kind": CONTEXT, "context": contexts, "mass": np.bincount(at, single[first] + ADDED, len(contexts)),
+                             **{c: np.bincount(at, times == r, len(contexts)) for r, c in enumerate(TIMES, 1)}})]
+        done = 0
+        for size, docs, slot, many in zip(sizes, sent["docs"], slots, n):
+            part = slice(done, done + size)
+            done += size
+            ids = pd.array([None if pd.isna(d) else int(d) for d in docs], "Int64")
+            seen, one, word = (np.repeat(x, many) for x in (count[pair[part]], single[part], ~follows[part]))
+            groups = np.bincount(slot * np.int64(len(TIMES) + 1) + np.minimum(seen, len(TIMES)).astype(np.int64),
+                                 minlength=len(docs) * (len(TIMES) + 1)).reshape(len(docs), -1)
+            one_logs = np.log10(one + ADDED)
+            out.append(pd.DataFrame({
+                "kind": DOCUMENT, "doc_id": ids, "known": np.bincount(slot, word & (one > 0), len(docs)),
+                "logs": np.bincount(slot, word * one_logs, len(docs)),
+                "pair_logs": np.bincount(slot, np.where(seen > 0, np.log10(np.maximum(seen, 1)), one_logs), len(docs)),
+                **{c: groups[:, r] for r, c in enumerate(TIMES, 1)}}))
+            new = seen == 0
+            out.append(pd.DataFrame({"kind": UNSEEN, "doc_id": ids[slot[new]], "context": np.repeat(context[part], many)[new]}))
+        return pd.concat(out).reindex(columns=[c.split()[0] for c in ANSWER.split(", ")])
+
+    sent = docs.mapInPandas(send, "owner int, keys binary, partners binary, partner binary, n binary, learned binary, docs array<long>, slots binary")
+    return sent.groupBy("owner").applyInPandas(answer, ANSWER)
+
+
+def frequent_contexts(pairs: np.ndarray) -> pd.DataFrame:
+    """The sums of every frequent context over its pairs of frequent words."""
+    own = pairs.copy()
+    own[OTHER] = own[:, OTHER] = 0
+    return pd.DataFrame({"context": np.arange(len(own)), "mass": (own > 0) @ (pairs.sum(axis=0) + ADDED),
+                         **{c: (own == r).sum(axis=1).astype(float) for r, c in enumerate(TIMES, 1)}})
+
+
+def score(docs: DataFrame, training: Column, classes: int = CLASSES) -> DataFrame:
     """Per document doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     ``training`` is a condition on doc_id. ``base_score`` is that of single words with
     0.1 added to every count; both scores are sums of log10 probabilities.
     """
+    spark = docs.sparkSession
     rows = texts(docs).withColumn("training", training)
     vocabulary = frequent_words(rows.where("training"), classes)
     pairs = pair_counts(rows, vocabulary, classes)
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    others = materialize(other_words(rows, vocabulary, blocks(size // 8, TOKENS_PER_OWNER)), "other-words")
-    n_other_words = others.agg(F.sum("distinct")).first()[0] or 0
-
     counts = pairs.sum(axis=0)
-    n, distinct = int(counts.sum()), int((np.delete(counts, OTHER) > 0).sum() + n_other_words)
-    model = rows.sparkSession.sparkContext.broadcast((vocabulary, counts, katz_table(pairs)))
+    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    answers = materialize(exchanged(rows, vocabulary, counts, blocks(size // 8, TOKENS_PER_OWNER)), "other-pairs")
+
+    sums = ["mass", *TIMES]
+    contexts = answers.where(F.col("kind") == CONTEXT).select("context", *sums).unionByName(spark.createDataFrame(frequent_contexts(pairs)))
+    contexts = materialize(contexts.groupBy("context").agg(*(F.sum(c).alias(c) for c in sums)), "contexts")
+    other_words = answers.where(F.col("kind") == TOTAL).agg(F.sum("known")).first()[0] or 0
+    n = int(counts.sum())
+    whole = n + ADDED * (int((np.delete(counts, OTHER) > 0).sum() + other_words) + 1)
+    factor = discounts(np.array(contexts.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in TIMES)).first(), float))
+    freed = sum((F.col(c) * float(r * (1 - d)) for r, (c, d) in enumerate(zip(TIMES, factor), 1)), F.lit(ADDED))
+    weights = contexts.select("context", F.log10(freed / (whole - F.col("mass"))).alias("weight"))
+    common = weights.where(F.col("context") < classes)
+    weight = np.zeros(classes)
+    for r in common.collect():  # one row per frequent word
+        weight[r.context] = r.weight
+
+    own = np.log10(np.maximum(pairs, 1) * np.concatenate(([1.0], factor, [1.0]))[np.minimum(pairs, MAX_DISCOUNTED + 1)])
+    table = np.where(pairs > 0, own, np.log10(counts + ADDED) + weight[:, None])
+    table[OTHER] = table[:, OTHER] = 0
+    model = spark.sparkContext.broadcast((vocabulary, counts, table))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, counts, table = model.value
-        for doc_id, _, lengths, own, _ in batches_of_tokens(batches, vocabulary):
-            starts, frequent = np.cumsum(lengths) - lengths, own != OTHER
-            single = np.where(frequent, np.log10(counts + ADDED)[own], 0.0)
-            yield pd.DataFrame({"doc_id": doc_id.astype("Int64"), "n_tokens": lengths, "known": np.add.reduceat(frequent & (counts[own] > 0), starts, dtype=float),
-                                "logs": np.add.reduceat(single, starts), "katz": np.add.reduceat(table[before(own), own].astype(float), starts)})
-
-    frequent = rows.mapInPandas(scan, "doc_id long, n_tokens long, known double, logs double, katz double")
-    both = frequent.select("*", F.lit(0.0).alias("n_other"), F.lit(0.0).alias("other_logs")).unionByName(
-        others.where("distinct IS NULL").select("doc_id", F.lit(0).cast("long").alias("n_tokens"), "known", "logs", F.lit(0.0).alias("katz"),
-                                                F.col("n").alias("n_other"), F.col("logs").alias("other_logs")))
-    base = float(np.log10(n + ADDED * (distinct + 1)))
-    share = float(np.log10(counts[OTHER] + ADDED * (n_other_words + 1)))
-    return both.groupBy("doc_id").agg(
+        single = np.log10(counts + ADDED)
+        single[OTHER] = 0
+        for doc_id, _, lengths, words, contexts in numbered(batches, vocabulary):
+            starts = np.cumsum(lengths) - lengths
+            words, contexts = (np.where(x < classes, x, OTHER) for x in (words, contexts))
+            yield pd.DataFrame({"doc_id": doc_id.astype("Int64"), "n_tokens": lengths, "logs": np.add.reduceat(single[words], starts),
+                                "known": np.add.reduceat((words != OTHER) & (counts[words] > 0), starts, dtype=float),
+                                "pair_logs": np.add.reduceat(table[contexts, words], starts)})
+
+    discounted = sum((F.col(c) * float(np.log10(d)) for c, d in zip(TIMES, factor)), F.col("pair_logs"))
+    unseen = answers.where(F.col("kind") == UNSEEN).select("doc_id", F.col("context").alias("after"))
+    is_common = F.col("after") < classes
+    backed_off = (unseen.where(is_common).join(F.broadcast(common), F.col("after") == F.col("context"))
+                  .unionByName(unseen.where(~is_common).join(weights.where(F.col("context") >= classes), F.col("after") == F.col("context"), "left")))
+    no_tokens, nothing = F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0)
+    parts = (rows.mapInPandas(scan, "doc_id long, n_tokens long, logs double, known double, pair_logs double")
+             .unionByName(answers.where(F.col("kind") == DOCUMENT).select("doc_id", no_tokens, "logs", "known", discounted.alias("pair_logs")))
+             .unionByName(backed_off.select("doc_id", no_tokens, nothing.alias("logs"), nothing.alias("known"),
+                                            F.coalesce("weight", F.lit(float(np.log10(ADDED / whole)))).alias("pair_logs"))))
+    # Every token but the last end is the context of one token, and that end stands before the first.
+    return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.sum("logs") - F.sum("n_tokens") * base).alias("base_score"),
-        (F.sum("katz") + F.sum("other_logs") - F.sum("n_other") * share).alias("score"))
+        (F.sum("logs") - F.sum("n_tokens") * float(np.log10(whole))).alias("base_score"),
+        (F.sum("pair_logs") - F.sum("logs")).alias("score"))
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

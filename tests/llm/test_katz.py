@@ -1,4 +1,4 @@
-"""The model against plain counting, and its probabilities against 1."""
+"""The model against plain counting in memory, whose probabilities sum to 1."""
 
 import math
 import random
@@ -11,18 +11,32 @@ from pyspark.sql import functions as F
 from cellarstar.llm import katz
 
 
-def test_probabilities_after_every_context_sum_to_one():
-    rng = np.random.default_rng(3)
-    for top in (1, 4, 40):
-        pairs = rng.poisson(top * rng.random((30, 30)) ** 6)
-        pairs[3] = 0
-        pairs[4] = 7
-        pairs[5] = [50] * 15 + [0] * 15
-        assert np.allclose((10.0 ** katz.katz_table(pairs).astype(float)).sum(axis=1), 1, atol=1e-5)
+def plain_katz(words, training):
+    """Log10 probability of every document, by loops over a bigram model in memory."""
+    single = Counter(w for i, ws in words.items() if training(i) for w in ws)
+    pairs = Counter(p for i, ws in words.items() if training(i) for p in zip([ws[-1], *ws], ws))
+    whole = sum(single.values()) + 0.1 * (len(single) + 1)
+    times = Counter(pairs.values())
+    factor = katz.discounts(np.array([times[r] for r in range(1, 7)], float))
+    kept = {p: c * (factor[c - 1] if c <= 5 else 1) for p, c in pairs.items()}
+    after = {}
+    for u, w in pairs:
+        after.setdefault(u, []).append(w)
+
+    def probability(u, w):
+        below = single[u] + 0.1
+        if (u, w) in kept:
+            return kept[u, w] / below
+        free = 1 - sum(kept[u, x] for x in after.get(u, ())) / below
+        return free * (single[w] + 0.1) / (whole - sum(single[x] + 0.1 for x in after.get(u, ())))
+
+    for u in [*single, "never seen"]:
+        assert sum(probability(u, w) for w in [*single, "never seen"]) == pytest.approx(1)
+    return {i: sum(math.log10(probability(u, w)) for u, w in zip([ws[-1], *ws], ws)) for i, ws in words.items()}
 
 
 @pytest.mark.parametrize("classes", [6, 2048])
-def test_counts_and_base_score_equal_plain_counting(spark, classes):
+def test_scores_equal_plain_counting(spark, classes):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(["The", "the", "of", "Äh", "cat", "x y"] + [f"w{k}" for k in range(40)], k=rng.randint(0, 80)))) for i in range(120)]
     rows += [(500, None), (501, ""), (502, "\x1f \t"), (503, "zz " * 30_000), (None, "the cat")]
@@ -32,10 +46,12 @@ def test_counts_and_base_score_equal_plain_counting(spark, classes):
     seen = Counter(w for i, ws in words.items() if i is not None and i % 4 for w in ws)
     n, v = sum(seen.values()), len(seen)
     assert len(got) == len(rows)
+    expected = plain_katz(words, lambda i: i is not None and i % 4)
     for i, ws in words.items():
         base = sum(math.log10((seen[w] + 0.1) / (n + 0.1 * (v + 1))) for w in ws)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(seen[w] > 0 for w in ws), n)
-        assert got[i].base_score == pytest.approx(base, rel=1e-9) and got[i].score < 0
+        assert got[i].base_score == pytest.approx(base, rel=1e-9)
+        assert got[i].score == pytest.approx(expected[i], rel=1e-5)
 
 
 def test_word_order_counts(spark):
