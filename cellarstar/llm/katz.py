@@ -40,8 +40,8 @@ VOCABULARY_DOCS = 4000
 END, OTHER = 0, 1
 MAX_DISCOUNTED = 5
 ADDED = 0.1
-TOKENS_PER_OWNER = 1 << 22
-CHARS_AT_ONCE = 16_000_000
+TOKENS_PER_OWNER = 3 << 20
+CHARS_AT_ONCE = 8_000_000
 
 # What owners return: sums of a document, sums of a context, pairs never seen, and totals.
 DOCUMENT, CONTEXT, UNSEEN, TOTAL = range(4)
