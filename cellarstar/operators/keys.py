@@ -63,16 +63,15 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
     base = materialize(df, "keys_input")
     tagged = materialize(base.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
                          .withColumn("_rid", F.monotonically_increasing_id()), "keys_tagged")
-    part = F.shiftright(F.col("_rid"), _LOW_BITS)
+    part = F.shiftright(F.col("_rid"), _LOW_BITS).cast("long")
     counts = sorted((r["p"], r["n"]) for r in
                     tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, start
+    offsets, running = [], start
     for p, n_rows in counts:
-        offsets[p] = running
+        offsets.append((p, running))
         running += n_rows
-    if not offsets:
-        return tagged.select(F.lit(None).cast("bigint").alias(key), *df.columns)
-    mapping = F.create_map(*[x for p, off in offsets.items() for x in (F.lit(p), F.lit(off))])
+    # One small row per partition.
+    firsts = F.broadcast(spark.createDataFrame(offsets, "_part long, _first long"))
     local = F.col("_rid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
-    keyed = (F.element_at(mapping, part) + local).cast("bigint")
-    return tagged.select(keyed.alias(key), *df.columns)
+    return tagged.withColumn("_part", part).join(firsts, "_part").select(
+        (F.col("_first") + local).alias(key), *df.columns)

@@ -133,19 +133,21 @@ def line_amounts(df: DataFrame) -> DataFrame:
 
 
 def build_priced_lines(src: Sources, key_col: str | None = None,
-                       versions: DataFrame | None = None) -> DataFrame:
+                       versions: DataFrame | None = None,
+                       lines: DataFrame | None = None) -> DataFrame:
     """Unified lines with unit price, gross, unit litres and litres.
 
     With ``key_col`` the intervals come from ``versions`` (a keyed product
-    dimension) and the lines also carry ``product_key``.
+    dimension) and the lines also carry ``product_key``. ``lines`` prices
+    those unified lines instead of all.
     """
     def build():
         v = versions if versions is not None else build_product_versions(src)
         iv = version_intervals(v, key_col)
         # One interval per distinct (product, instant) of the price list.
-        return line_amounts(attach_versions(build_unified_lines(src), iv, key_col,
-                                            known_rows=src.rows("prices")))
-    if key_col:
+        unified = lines if lines is not None else build_unified_lines(src)
+        return line_amounts(attach_versions(unified, iv, key_col, known_rows=src.rows("prices")))
+    if key_col or lines is not None:
         return build()
     return src.memo("priced_lines", build)
 
@@ -303,8 +305,8 @@ def enrich_lines(src: Sources, priced: DataFrame, customers: DataFrame,
     a Parquet table in the shared checkpoint folder, so the scans, the
     header-detail join and the legacy consolidation run once instead of
     once per branch, and the totals pass reads only two columns.
-    Without it the plan stays lazy, which suits selective filters (tracing
-    one invoice) that Catalyst pushes into both branches' scans.
+    Without it the plan stays lazy, which suits a few lines (those of one
+    invoice) that were selected before.
     """
     if materialize:
         priced = materialize_table(priced, "priced_lines")
@@ -314,11 +316,12 @@ def enrich_lines(src: Sources, priced: DataFrame, customers: DataFrame,
     return discounted.withColumn("net", F.col("gross") * (F.lit(1.0) - F.col("discount_rate")))
 
 
-def build_enriched_lines(src: Sources, materialize: bool = True) -> DataFrame:
+def build_enriched_lines(src: Sources, lines: DataFrame | None = None) -> DataFrame:
+    """All unified lines enriched, or only ``lines``, which must hold whole invoices."""
     def build():
         src.rows("prices", "products", "retail_customers", "wholesale_customers", "employees")
-        out = enrich_lines(src, build_priced_lines(src),
+        out = enrich_lines(src, build_priced_lines(src, lines=lines),
                            customer_pick(build_customer_master(src)),
-                           employee_pick(build_employee_master(src)), materialize)
+                           employee_pick(build_employee_master(src)), materialize=lines is None)
         return out.select(*ENRICHED_COLUMNS)
-    return src.memo(f"enriched_lines_{materialize}", build)
+    return src.memo("enriched_lines", build) if lines is None else build()

@@ -7,10 +7,13 @@ DataFrame describing what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellarstar.functions.dates import UNKNOWN_DATE
 from cellarstar.operators.keys import assign_keys
 from cellarstar.plans.billing import (
     build_enriched_lines, build_price_intervals, build_unified_lines,
@@ -24,11 +27,13 @@ from cellarstar.plans.warehouse import (
     build_dim_employee, build_dim_geography, build_dim_product, build_fact_sales_rows,
     build_fact_stock, build_star, key_fact_sales, star_columns, dated_years,
 )
+from cellarstar.session import materialize
 from cellarstar.sources.raw import RAW_TABLES, Sources
-from cellarstar.sources.sinks import TableStore, register_views, row_counts
+from cellarstar.sources.sinks import TableStore, row_counts
 
 STAGING_DATABASE = "cellarstar_staging"
 WAREHOUSE_DATABASE = "cellarstar_dw"
+VIEW_DATABASE = "cellarstar_views"
 
 
 def stage_sources(src: Sources, store: TableStore, parallel: int = 4) -> DataFrame:
@@ -83,7 +88,8 @@ def rebuild_warehouse(src: Sources, store: TableStore) -> DataFrame:
 
     Dimensions are written first and read back, so both facts look up the
     same published keys. The integrity report must be empty before any
-    table is published; otherwise the earlier warehouse stays in place.
+    table is published; otherwise the earlier warehouse stays in place, as
+    it does if any table cannot be published.
     Returns table_name and row_count of the published tables.
     """
     dims = {
@@ -109,8 +115,8 @@ def rebuild_warehouse(src: Sources, store: TableStore) -> DataFrame:
     violations = integrity_report(tables).limit(20).collect()
     if violations:
         raise ValueError(f"warehouse integrity check failed: {violations}")
-    for name in STAR_TABLES:
-        store.publish(name, store.version_path(name), StructType.fromDDL(STAR_DDL[name]))
+    store.publish_all({name: (store.version_path(name), StructType.fromDDL(STAR_DDL[name]))
+                       for name in STAR_TABLES})
     return row_counts({name: store.table(name) for name in STAR_TABLES})
 
 
@@ -142,33 +148,55 @@ def layer_frames(src: Sources) -> dict[str, DataFrame]:
     }
 
 
+def publish_views(src: Sources, store: TableStore) -> DataFrame:
+    """Write every layer and publish it as a view of the store's database.
+
+    The views stay in the catalog, so reporting tools read them from their
+    own sessions, and reading one never runs the jobs behind it. Returns
+    view_name and row_count.
+    """
+    frames = layer_frames(src)
+    for name, df in frames.items():
+        store.publish_view(name, store.write(name, df))
+    return row_counts({name: store.table(name) for name in frames}, "view_name", "row_count")
+
+
 def publish_layer_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register every layer as a named view (replacing older ones) and
-    report view_name and row_count."""
-    frames = layer_frames(Sources(spark, source_dir))
-    register_views(frames)
-    return row_counts({name: spark.table(name) for name in frames}, "view_name", "row_count")
+    """Publish the cleaned, enriched and warehouse layers as lasting views."""
+    return publish_views(Sources(spark, source_dir), TableStore(spark, database=VIEW_DATABASE))
 
 
 def append_new_sales(src: Sources, store: TableStore) -> DataFrame:
-    """Append sales lines dated after the published fact's last date.
-
-    The published dimensions supply the keys; new rows are numbered after
-    the largest published sale_key in the fact's column order. Earlier
-    rows are left as they are. Returns the appended rows.
+    """Append the invoices that the published sales fact does not hold yet.
+
+    An invoice is a number, a billing system and a day, so late and undated
+    ones load too, each once. Only invoice numbers with something new are
+    enriched, with all their lines, as discounts depend on whole invoices.
+    New rows are numbered after the largest published sale_key; earlier rows
+    are left as they are. The calendar first gets the years it lacks. The
+    published dimensions supply the keys. Returns the appended rows.
     """
     published = store.table("fact_sales")
-    last = published.agg(F.max(F.when(F.col("date_key") != F.lit("1900-01-01").cast("date"),
-                                      F.col("date_key"))).alias("d"),
-                         F.max("sale_key").alias("k")).first()
-    last_date, last_key = last["d"], last["k"] or 0
-    rows = build_fact_sales_rows(src, store.table("dim_customer"), store.table("dim_employee"),
-                                 store.table("dim_product"))
-    if last_date is not None:
-        rows = rows.where(F.col("date_key") > F.lit(last_date.isoformat()).cast("date"))
-    new_rows = assign_keys(rows, rows.columns, "sale_key", last_key + 1).select(
-        *star_columns("fact_sales"))
-    staged = store.write("fact_sales_increment", new_rows)
-    increment = store.spark.read.parquet(staged)
+    lines = build_unified_lines(src)
+    day = F.coalesce(F.to_date("sale_time"), F.lit(UNKNOWN_DATE).cast("date"))
+    invoice = ["source_system", "invoice_id", "date_key"]
+    found = lines.select("source_system", F.col("billing_id").alias("invoice_id"), day.alias("date_key")).distinct()
+    new = materialize(found.join(published.select(*invoice).distinct(), same(found, published, invoice), "left_anti"), "new-invoices")
+    numbers = new.select("invoice_id").distinct()
+    rows = build_fact_sales_rows(
+        src, store.table("dim_customer"), store.table("dim_employee"), store.table("dim_product"),
+        lines.join(numbers, lines["billing_id"].eqNullSafe(numbers["invoice_id"]), "left_semi"))
+    rows = rows.join(new, same(rows, new, invoice), "left_semi")
+    last_key = published.agg(F.max("sale_key")).first()[0] or 0
+    increment = materialize(assign_keys(rows, rows.columns, "sale_key", last_key + 1).select(
+        *star_columns("fact_sales")), "new-sales")
+    calendar = store.table("dim_calendar")
+    days = build_dim_calendar(src, years=dated_years(increment))
+    store.append("dim_calendar", materialize(days.join(calendar, "date_key", "left_anti"), "new-days"))
     store.append("fact_sales", increment)
     return increment
+
+
+def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equality of ``columns``, with NULL equal to NULL."""
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])

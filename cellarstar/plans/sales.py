@@ -134,15 +134,14 @@ def invoice_trace(spark: SparkSession, source_dir: str, invoice_id: int | None =
 
     The invoice comes from ``invoice_id``, else the session setting
     ``spark.cellarstar.traceInvoice``, else :func:`default_trace_invoice`.
-    The filter is pushed below the joins and aggregates to the scans, so
-    tracing one invoice reads only the row groups that can hold it.
+    The lines are selected before their total is summed, so the filter
+    reaches every billing scan and only row groups that can hold it are read.
     """
     src = _src(spark, source_dir)
     if invoice_id is None:
         configured = spark.conf.get(TRACE_INVOICE_KEY, None)
         invoice_id = int(configured) if configured else default_trace_invoice(src)
-    return build_enriched_lines(src, materialize=False).where(
-        F.col("billing_id") == F.lit(invoice_id))
+    return build_enriched_lines(src, build_unified_lines(src).where(F.col("billing_id") == F.lit(invoice_id)))
 
 
 def largest_invoices(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:

@@ -231,9 +231,12 @@ def employee_keys(dim_employee: DataFrame) -> DataFrame:
 
 
 def build_fact_sales_rows(src: Sources, dim_customer: DataFrame, dim_employee: DataFrame,
-                          dim_product: DataFrame) -> DataFrame:
-    """Every unified line with surrogate keys and defaults; no sale_key yet."""
-    priced = build_priced_lines(src, "product_key", dim_versions(dim_product))
+                          dim_product: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Every unified line with surrogate keys and defaults; no sale_key yet.
+
+    ``lines`` builds the rows of those lines only; they must hold whole invoices.
+    """
+    priced = build_priced_lines(src, "product_key", dim_versions(dim_product), lines)
     enriched = enrich_lines(src, priced, customer_keys(dim_customer), employee_keys(dim_employee))
     zero = F.lit(0)
     return enriched.select(

@@ -24,7 +24,7 @@ def plan_text(df) -> str:
 
 def test_enriched_plan_shape(spark, small_dir):
     src = Sources(spark, small_dir)
-    plan = plan_text(build_enriched_lines(src, materialize=False))
+    plan = plan_text(build_enriched_lines(src, build_unified_lines(src)))
     for op in FORBIDDEN:
         assert op not in plan, op
     assert "SortMergeJoin" in plan
