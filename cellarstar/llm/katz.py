@@ -42,6 +42,7 @@ MAX_DISCOUNTED = 5
 ADDED = 0.1
 TOKENS_PER_OWNER = 3 << 20
 CHARS_AT_ONCE = 8_000_000
+ROWS_AT_ONCE = 100_000
 
 # What owners return: sums of a document, sums of a context, pairs never seen, and totals.
 DOCUMENT, CONTEXT, UNSEEN, TOTAL = range(4)
@@ -146,7 +147,11 @@ def exchanged(docs: DataFrame, vocabulary: dict[bytes, int], counts: np.ndarray,
                         "learned": [np.add.reduceat(training[row[a:b]], first, dtype=np.uint32).tobytes()],
                         "docs": [doc_id.iloc[used].astype("Int64").tolist()], "slots": [slot.astype(np.uint32).tobytes()]})
 
-    def answer(sent: pd.DataFrame) -> pd.DataFrame:
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in answers(pd.concat(batches)):
+            yield part.reindex(columns=[c.split()[0] for c in ANSWER.split(", ")])
+
+    def answers(sent: pd.DataFrame) -> Iterator[pd.DataFrame]:
         keys, partners, partner, n, learned, slots = (
             [np.frombuffer(x, t) for x in sent[c]] for c, t in
             (("keys", np.int64), ("partners", np.uint32), ("partner", np.int64), ("n", np.uint32), ("learned", np.uint32), ("slots", np.uint32)))
@@ -160,12 +165,16 @@ def exchanged(docs: DataFrame, vocabulary: dict[bytes, int], counts: np.ndarray,
         mixed = partner * np.int64(0x1E3779B97F4A7C15) + key * np.int64(0x42B2AE3D27D4EB4F)
         _, first, pair = np.unique(mixed, return_index=True, return_inverse=True)
         count = np.bincount(pair, learned)
+        del mixed
 
         first, times = first[count > 0], count[count > 0].astype(np.int64)
         contexts, at = np.unique(context[first], return_inverse=True)
-        out = [pd.DataFrame({"kind": [TOTAL], "known": [float(len(np.unique(key[first][~follows[first]])))]}),
-               pd.DataFrame({"kind": CONTEXT, "context": contexts, "mass": np.bincount(at, single[first] + ADDED, len(contexts)),
-                             **{c: np.bincount(at, times == r, len(contexts)) for r, c in enumerate(TIMES, 1)}})]
+        yield pd.DataFrame({"kind": [TOTAL], "known": [float(len(np.unique(key[first][~follows[first]])))]})
+        of_context = pd.DataFrame({"kind": CONTEXT, "context": contexts, "mass": np.bincount(at, single[first] + ADDED, len(contexts)),
+                                   **{c: np.bincount(at, times == r, len(contexts)) for r, c in enumerate(TIMES, 1)}})
+        for start in range(0, len(of_context), ROWS_AT_ONCE):
+            yield of_context.iloc[start:start + ROWS_AT_ONCE]
+        del of_context, contexts, at, first, times
         done = 0
         for size, docs, slot, many in zip(sizes, sent["docs"], slots, n):
             part = slice(done, done + size)
@@ -175,14 +184,13 @@ def exchanged(docs: DataFrame, vocabulary: dict[bytes, int], counts: np.ndarray,
             groups = np.bincount(slot * np.int64(len(TIMES) + 1) + np.minimum(seen, len(TIMES)).astype(np.int64),
                                  minlength=len(docs) * (len(TIMES) + 1)).reshape(len(docs), -1)
             one_logs = np.log10(one + ADDED)
-            out.append(pd.DataFrame({
+            yield pd.DataFrame({
                 "kind": DOCUMENT, "doc_id": ids, "known": np.bincount(slot, word & (one > 0), len(docs)),
                 "logs": np.bincount(slot, word * one_logs, len(docs)),
                 "pair_logs": np.bincount(slot, np.where(seen > 0, np.log10(np.maximum(seen, 1)), one_logs), len(docs)),
-                **{c: groups[:, r] for r, c in enumerate(TIMES, 1)}}))
+                **{c: groups[:, r] for r, c in enumerate(TIMES, 1)}})
             new = seen == 0
-            out.append(pd.DataFrame({"kind": UNSEEN, "doc_id": ids[slot[new]], "context": np.repeat(context[part], many)[new]}))
-        return pd.concat(out).reindex(columns=[c.split()[0] for c in ANSWER.split(", ")])
+            yield pd.DataFrame({"kind": UNSEEN, "doc_id": ids[slot[new]], "context": np.repeat(context[part], many)[new]})
 
     sent = docs.mapInPandas(send, "owner int, keys binary, partners binary, partner binary, n binary, learned binary, docs array<long>, slots binary")
     return sent.groupBy("owner").applyInPandas(answer, ANSWER)
