@@ -40,7 +40,7 @@ VOCABULARY_DOCS = 4000
 END, OTHER = 0, 1
 MAX_DISCOUNTED = 5
 ADDED = 0.1
-TOKENS_PER_OWNER = 3 << 20
+TOKENS_PER_OWNER = 2 << 20
 CHARS_AT_ONCE = 8_000_000
 ROWS_AT_ONCE = 100_000
 
@@ -90,6 +90,7 @@ def numbered(batches: Iterator[pd.DataFrame], vocabulary: dict[bytes, int]):
             found = [tokens(t) for t in rows["text"]]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             words = np.fromiter(map(Numbers(vocabulary).__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
+            del found
             yield rows["doc_id"], rows["training"].to_numpy(), lengths, words, np.concatenate(([END], words[:-1]))
 
 
