@@ -1,12 +1,11 @@
 """Finds passages of benchmark items in documents, edited copies included.
 
-Word n-grams that documents and items share are seeds. Seeds are counted over
-all documents, and an item keeps those that are rare for their place: of any
-few neighbouring n-grams the common ones go, the rarest always stay, so that
-stock phrases cause no work while a passage copied into very many documents
-is still found. Kept seeds join document passages to items, and
-Smith-Waterman alignment of the words scores each pair: 1 for the whole item
-word by word, less for changed, missing or added words.
+Word n-grams that a document and an item share are seeds. Every item that
+shares a seed with a document is looked at, however common the seed is. Stock
+phrases cause little work all the same: a stretch around the seeds that has
+too few of the item's words for the lowest score is left out by counting. For
+the others, Smith-Waterman alignment of the words gives the score: 1 for the
+whole item word by word, less for changed, missing or added words.
 
 Words are runs of letters and digits in lower case. Null and empty texts and
 items match nothing. Items shorter than the n-gram use n-grams of their own
@@ -17,24 +16,23 @@ give one row with the best score. Rows without doc_id are reported with null.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.llm.common import read_table, texts
-from cellarstar.session import materialize
 
 NGRAM = 5
 MIN_SCORE = 0.5
-# A seed goes if a neighbour within REACH n-grams has COMMONER times fewer documents.
-REACH = 3
-COMMONER = 10
 # Words of context on both sides of the outermost seeds of a passage.
 MARGIN = 64
+# Pairs of a seed and an item that are looked at together, which bounds memory.
+PAIRS_AT_ONCE = 20_000
 # Distinct item words that travel to the tasks at once; larger test sets go in several passes.
 WORDS_PER_PASS = 1_000_000
 
@@ -54,7 +52,7 @@ def gram_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def align(passage: list[str], item: list[str]) -> float:
+def align(passage: Sequence, item: Sequence) -> float:
     """Best local alignment of the words over that of the item with itself.
 
     A match counts 2; a changed, missing or added word costs 1.
@@ -71,36 +69,68 @@ def align(passage: list[str], item: list[str]) -> float:
     return best / (2 * len(item)) if item else 0.0
 
 
-def passages(docs: DataFrame, vocabulary: dict[str, int], sizes: dict[int, np.ndarray], margin: int) -> DataFrame:
-    """Stretches of documents around shared n-grams: doc_id, passage and its seeds."""
-    known = docs.sparkSession.sparkContext.broadcast((vocabulary, sizes))
+@dataclass
+class Index:
+    """Distinct items as word numbers, and which items have which n-gram."""
+
+    vocabulary: dict[str, int]
+    items: list[np.ndarray]
+    # Per n-gram size the sorted hashes and, for each, the item that has it.
+    owners: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def __post_init__(self):
+        self.lengths = np.array([len(x) for x in self.items], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.words = np.concatenate([*self.items, np.empty(0, np.int64)])
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every run, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, sizes = known.value
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = words(text)
-                ids = np.fromiter((vocabulary.get(w, 0) for w in found), np.int64, len(found))
-                at, seeds = [], []
-                for size, wanted in sizes.items():
-                    gap = np.concatenate(([0], np.cumsum(ids == 0)))
-                    full = np.flatnonzero(gap[size:] == gap[:-size]) if len(ids) >= size else np.empty(0, int)
-                    if len(full):
-                        grams = gram_hashes(ids, size)[full]
-                        hit = wanted[np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)] == grams
-                        at.append(full[hit])
-                        seeds.append(grams[hit])
-                at, seeds = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (at, seeds))
-                if len(at):
-                    order = np.argsort(at, kind="stable")
-                    at, seeds = at[order], seeds[order]
-                    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > margin) + 1):
-                        low, high = max(0, at[part[0]] - margin), at[part[-1]] + max(sizes) + margin
-                        out.append((doc_id, int(low), " ".join(found[low:high]), np.unique(seeds[part])))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "passage", "seeds"]).astype({"doc_id": "Int64"})
-
-    return docs.mapInPandas(scan, "doc_id long, start long, passage string, seeds array<long>")
+
+def index_of(items: list[list[str]], ngram: int) -> Index:
+    vocabulary: dict[str, int] = {}
+    numbers, by_size = [], {}
+    for number, item in enumerate(items):
+        ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in item], np.int64)
+        numbers.append(ids)
+        grams = np.unique(gram_hashes(ids, min(ngram, len(ids))))
+        by_size.setdefault(min(ngram, len(ids)), []).append((grams, np.full(len(grams), number)))
+    owners = {}
+    for size, parts in by_size.items():
+        grams, owner = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(grams, kind="stable")
+        owners[size] = grams[order], owner[order]
+    return Index(vocabulary, numbers, owners)
+
+
+def stretches(ids: np.ndarray, index: Index, min_score: float, margin: int) -> Iterator[tuple[int, int, int]]:
+    """Item, start and end of the stretches of a text that may hold an item."""
+    unknown, places = np.concatenate(([0], np.cumsum(ids == 0))), None
+    for size, (grams, owner) in index.owners.items():
+        full = np.flatnonzero(unknown[size:] == unknown[:-size]) if len(ids) >= size else np.empty(0, np.int64)
+        own = gram_hashes(ids, size)[full] if len(full) else np.empty(0, np.int64)
+        first = np.searchsorted(grams, own)
+        hit = grams[np.minimum(first, len(grams) - 1)] == own
+        full, first, n = full[hit], first[hit], np.searchsorted(grams, own[hit], "right") - first[hit]
+        for some in np.array_split(np.arange(len(full)), n.sum() // PAIRS_AT_ONCE + 1) if len(full) else ():
+            at, item = np.repeat(full[some], n[some]), owner[runs(first[some], n[some])]
+            order = np.lexsort((at, item))
+            at, item = at[order], item[order]
+            new = np.flatnonzero((np.diff(item) != 0) | (np.diff(at) > margin)) + 1
+            low = np.maximum(0, at[np.concatenate(([0], new))] - margin)
+            high = np.minimum(len(ids), at[np.concatenate((new, [len(at)])) - 1] + size + margin)
+            item = item[np.concatenate(([0], new))]
+            if places is None:
+                places = np.sort(ids * (len(ids) + 1) + np.arange(len(ids)))
+            # A word of the item is there if its next place from the start on lies before the end.
+            lengths = index.lengths[item]
+            word = index.words[runs(index.starts[item], lengths)] * (len(ids) + 1)
+            following = places[np.minimum(np.searchsorted(places, word + np.repeat(low, lengths)), len(ids) - 1)]
+            there = (following >= word + np.repeat(low, lengths)) & (following < word + np.repeat(high, lengths))
+            enough = np.add.reduceat(there, np.cumsum(lengths) - lengths, dtype=np.int64) / lengths >= min_score
+            yield from zip(item[enough].tolist(), low[enough].tolist(), high[enough].tolist())
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM, min_score: float = MIN_SCORE,
@@ -123,38 +153,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM, min_
 
 
 def aligned(spark: SparkSession, docs: DataFrame, items: DataFrame, ngram: int, min_score: float, margin: int) -> DataFrame:
-    vocabulary: dict[str, int] = {}
-    listed, grams, by_size = [tuple(r) for r in items.toLocalIterator()], [], {}
-    for number, (_, item) in enumerate(listed):
-        ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(item)], np.int64)
-        size = min(ngram, len(ids))
-        if size:
-            own = gram_hashes(ids, size)
-            by_size.setdefault(size, []).append(own)
-            grams += zip([number] * len(own), range(len(own)), own.tolist())
-    sizes = {size: np.unique(np.concatenate(x)) for size, x in by_size.items()}
-    if not grams:
-        sizes = {ngram: np.zeros(1, np.int64)}
-    own = spark.createDataFrame(grams, "item_no long, place long, seed long")
-    known = spark.createDataFrame([(i, *r) for i, r in enumerate(listed)], "item_no long, item_id long, item string")
-    around = materialize(passages(docs, vocabulary, sizes, margin).withColumn("passage_no", F.monotonically_increasing_id()),
-                         "passages")
-    seeds = around.select("passage_no", F.explode("seeds").alias("seed"))
-    place = Window.partitionBy("item_no").orderBy("place")
-    rare = (own.join(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")), "seed")
-            .withColumn("low", F.min("n").over(place.rangeBetween(-REACH, REACH)))
-            .where(F.col("n") <= COMMONER * F.col("low")).select("item_no", "seed"))
-    pairs = seeds.join(rare, "seed").select("passage_no", "item_no").distinct().join(known, "item_no")
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cached = lru_cache(4096)(lambda passage, item: align(passage.split(), words(item)))
-        for batch in batches:
-            yield batch.assign(score=[cached(*x) for x in zip(batch["passage"], batch["item"])])[
-                ["doc_id", "item_id", "score", "start", "passage"]]
+    numbers: dict[tuple[str, ...], int] = {}
+    listed = [(numbers.setdefault(tuple(w), len(numbers)), item_id) for item_id, item in items.toLocalIterator() if (w := words(item))]
+    known = spark.sparkContext.broadcast(index_of(list(numbers), ngram))
 
-    scored = around.drop("seeds").join(pairs, "passage_no").select("doc_id", "start", "passage", "item_id", "item").mapInPandas(
-        score, "doc_id long, item_id long, score double, start long, passage string")
-    return (scored.where(F.col("score") >= min_score).groupBy("doc_id", "item_id")
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = known.value
+        score = lru_cache(4096)(lambda passage, item: align(np.frombuffer(passage, np.int64).tolist(), index.items[item].tolist()))
+        for batch in batches:
+            out = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = words(text)
+                ids = np.fromiter((index.vocabulary.get(w, 0) for w in found), np.int64, len(found))
+                for item, low, high in stretches(ids, index, min_score, margin):
+                    reached = score(ids[low:high].tobytes(), item)
+                    if reached >= min_score:
+                        out.append((doc_id, item, reached, low, " ".join(found[low:high])))
+            yield pd.DataFrame(out, columns=["doc_id", "item_no", "score", "start", "passage"]).astype({"doc_id": "Int64"})
+
+    scored = docs.mapInPandas(scan, "doc_id long, item_no long, score double, start long, passage string")
+    return (scored.join(F.broadcast(spark.createDataFrame(listed, "item_no long, item_id long")), "item_no")
+            .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("score", -F.col("start"), "passage")).alias("best"))
             .select("doc_id", "item_id", "best.score", (-F.col("best.col2")).alias("start"), "best.passage"))
 

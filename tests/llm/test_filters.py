@@ -71,6 +71,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
         assert got[100, 1] == 1.0 and 0.7 < got[101, 1] < 1
 
 
+def test_many_edited_copies_are_found_beside_one_exact_text(spark):
+    item = invented("aa", 39, 3).split()
+    edited = [f"new{i}" if i in (7, 15, 23, 31) else w for i, w in enumerate(item)]
+    rows = [(0, " ".join(item))] + [(i, f"{i} " + " ".join(edited)) for i in range(1, 31)]
+    got = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, j) for i in range(31) for j in (1, 2)}
+
+
 def test_empty_sides(spark, mixed):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contaminated(mixed, none).count() == 0
