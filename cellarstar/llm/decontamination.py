@@ -5,7 +5,9 @@ shares a seed with a document is looked at, however common the seed is. Stock
 phrases cause little work all the same: a stretch around the seeds that has
 too few of the item's words for the lowest score is left out by counting. For
 the others, Smith-Waterman alignment of the words gives the score: 1 for the
-whole item word by word, less for changed, missing or added words.
+whole item word by word, less for changed, missing or added words. A stretch
+reaches as far as an alignment with the lowest score can, so that a long item
+with long insertions is scored as one.
 
 Words are runs of letters and digits in lower case. Null and empty texts and
 items match nothing. Items shorter than the n-gram use n-grams of their own
@@ -29,8 +31,6 @@ from cellarstar.llm.common import read_table, texts
 
 NGRAM = 5
 MIN_SCORE = 0.5
-# Words of context on both sides of the outermost seeds of a passage.
-MARGIN = 64
 # Pairs of a seed and an item that are looked at together, which bounds memory.
 PAIRS_AT_ONCE = 20_000
 # Distinct item words that travel to the tasks at once; larger test sets go in several passes.
@@ -77,10 +77,13 @@ class Index:
     items: list[np.ndarray]
     # Per n-gram size the sorted hashes and, for each, the item that has it.
     owners: dict[int, tuple[np.ndarray, np.ndarray]]
+    min_score: float
 
     def __post_init__(self):
         self.lengths = np.array([len(x) for x in self.items], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        # With all n words matched, 2n(1 - min_score) more can be added before the score is too low.
+        self.reach = np.ceil(self.lengths * (3 - 2 * min(1.0, max(0.0, self.min_score)))).astype(np.int64)
         self.words = np.concatenate([*self.items, np.empty(0, np.int64)])
 
 
@@ -89,7 +92,7 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def index_of(items: list[list[str]], ngram: int) -> Index:
+def index_of(items: list[tuple[str, ...]], ngram: int, min_score: float) -> Index:
     vocabulary: dict[str, int] = {}
     numbers, by_size = [], {}
     for number, item in enumerate(items):
@@ -102,10 +105,10 @@ def index_of(items: list[list[str]], ngram: int) -> Index:
         grams, owner = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(grams, kind="stable")
         owners[size] = grams[order], owner[order]
-    return Index(vocabulary, numbers, owners)
+    return Index(vocabulary, numbers, owners, min_score)
 
 
-def stretches(ids: np.ndarray, index: Index, min_score: float, margin: int) -> Iterator[tuple[int, int, int]]:
+def stretches(ids: np.ndarray, index: Index) -> Iterator[tuple[int, int, int]]:
     """Item, start and end of the stretches of a text that may hold an item."""
     unknown, places = np.concatenate(([0], np.cumsum(ids == 0))), None
     for size, (grams, owner) in index.owners.items():
@@ -118,10 +121,10 @@ def stretches(ids: np.ndarray, index: Index, min_score: float, margin: int) -> I
             at, item = np.repeat(full[some], n[some]), owner[runs(first[some], n[some])]
             order = np.lexsort((at, item))
             at, item = at[order], item[order]
-            new = np.flatnonzero((np.diff(item) != 0) | (np.diff(at) > margin)) + 1
-            low = np.maximum(0, at[np.concatenate(([0], new))] - margin)
-            high = np.minimum(len(ids), at[np.concatenate((new, [len(at)])) - 1] + size + margin)
+            new = np.flatnonzero((np.diff(item) != 0) | (np.diff(at) > index.reach[item[1:]])) + 1
+            first_at, last_at = at[np.concatenate(([0], new))], at[np.concatenate((new, [len(at)])) - 1]
             item = item[np.concatenate(([0], new))]
+            low, high = np.maximum(0, first_at - index.reach[item]), np.minimum(len(ids), last_at + size + index.reach[item])
             if places is None:
                 places = np.sort(ids * (len(ids) + 1) + np.arange(len(ids)))
             # A word of the item is there if its next place from the start on lies before the end.
@@ -129,12 +132,12 @@ def stretches(ids: np.ndarray, index: Index, min_score: float, margin: int) -> I
             word = index.words[runs(index.starts[item], lengths)] * (len(ids) + 1)
             following = places[np.minimum(np.searchsorted(places, word + np.repeat(low, lengths)), len(ids) - 1)]
             there = (following >= word + np.repeat(low, lengths)) & (following < word + np.repeat(high, lengths))
-            enough = np.add.reduceat(there, np.cumsum(lengths) - lengths, dtype=np.int64) / lengths >= min_score
+            enough = np.add.reduceat(there, np.cumsum(lengths) - lengths, dtype=np.int64) / lengths >= index.min_score
             yield from zip(item[enough].tolist(), low[enough].tolist(), high[enough].tolist())
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM, min_score: float = MIN_SCORE,
-                 margin: int = MARGIN, words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
+                 words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
     """One row per document and item found in it: doc_id, item_id, score, start, passage.
 
     ``start`` counts the document's words before the passage.
@@ -147,15 +150,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM, min_
     found = None
     for number in range(passes):
         some = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number)
-        part = aligned(spark, texts(docs), some, ngram, min_score, margin)
+        part = aligned(spark, texts(docs), some, ngram, min_score)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def aligned(spark: SparkSession, docs: DataFrame, items: DataFrame, ngram: int, min_score: float, margin: int) -> DataFrame:
+def aligned(spark: SparkSession, docs: DataFrame, items: DataFrame, ngram: int, min_score: float) -> DataFrame:
     numbers: dict[tuple[str, ...], int] = {}
     listed = [(numbers.setdefault(tuple(w), len(numbers)), item_id) for item_id, item in items.toLocalIterator() if (w := words(item))]
-    known = spark.sparkContext.broadcast(index_of(list(numbers), ngram))
+    known = spark.sparkContext.broadcast(index_of(list(numbers), ngram, min_score))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = known.value
@@ -165,7 +168,7 @@ def aligned(spark: SparkSession, docs: DataFrame, items: DataFrame, ngram: int,
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = words(text)
                 ids = np.fromiter((index.vocabulary.get(w, 0) for w in found), np.int64, len(found))
-                for item, low, high in stretches(ids, index, min_score, margin):
+                for item, low, high in stretches(ids, index):
                     reached = score(ids[low:high].tobytes(), item)
                     if reached >= min_score:
                         out.append((doc_id, item, reached, low, " ".join(found[low:high])))

@@ -80,6 +80,14 @@ def test_many_edited_copies_are_found_beside_one_exact_text(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, j) for i in range(31) for j in (1, 2)}
 
 
+def test_a_long_item_with_long_insertions_is_scored_as_one(spark):
+    item, added = invented("aa", 200, 4).split(), invented("bb", 130, 5).split()
+    text = " ".join(item[:67] + added[:65] + item[67:134] + added[65:] + item[134:])
+    got = decontamination.contaminated(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [r.score for r in got] == [0.675]
+
+
 def test_empty_sides(spark, mixed):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contaminated(mixed, none).count() == 0
