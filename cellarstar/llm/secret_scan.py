@@ -1,7 +1,7 @@
 """Credentials in texts, with false findings removed by a random forest.
 
 Candidates are runs of 16 or more letters, digits and joining signs with at
-least one digit. A random forest, trained on labelled findings, tells
+least one digit; of ``name=value`` only the value counts. A random forest, trained on labelled findings, tells
 credentials from hashes, numbers, paths and names by the candidate's length,
 the changes between character classes, how much of it dictionary words cover,
 the path it comes from and the words around it.
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from cellarstar.llm.spans import located, matches
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# The name in a candidate that is an assignment without blanks or quotes.
+NAME = r"^([A-Za-z][A-Za-z0-9_-]*+=)[^=]"
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
 TREES, DEPTH = 20, 5
@@ -72,7 +74,10 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.struct(F.col("doc_id").cast("long").alias("id"), F.col(path).cast("string").alias("path")).alias("doc_id"), text.alias("text"))
     found = located(rows.where(F.col("text").rlike(CANDIDATE)), [matches(F.col("text"), CANDIDATE, "candidate", CONTEXT_CHARS)])
-    return found.select(F.col("doc_id.id").alias("doc_id"), "doc_id.path", "start", "end", "match", "before", "after")
+    name = F.regexp_extract("match", NAME, 1)
+    return found.select(F.col("doc_id.id").alias("doc_id"), "doc_id.path", (F.col("start") + F.length(name)).alias("start"), "end",
+                        F.substring("match", F.length(name) + 1, F.length("match")).alias("match"),
+                        F.right(F.concat("before", name), F.lit(CONTEXT_CHARS)).alias("before"), "after")
 
 
 def find(docs: DataFrame, labelled: DataFrame, path: str = "source", min_score: float = MIN_SCORE) -> DataFrame:
