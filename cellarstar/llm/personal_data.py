@@ -1,13 +1,14 @@
 """Personal data in texts: fixed patterns, and identifiers learned from their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern. They are the seeds of a bootstrap: the three words before a seed are a
-lexical pattern, and every identifier-like word (with a digit) that follows the
-same words is an instance of it. Scores then flow over the graph of patterns
-and instances: a pattern is as good as its instances, with unknown ones
-counting against it, and an instance is as good as its patterns together.
-Unknown identifiers behind patterns of high confidence, each with several
-different seeds, become spans of kind ``id``.
+pattern. They are the seeds of a bootstrap: one to three words before or after
+a seed are a lexical pattern, and every identifier-like word (with a digit) in
+the same place is an instance of it. Scores then flow over the graph of
+patterns and instances: a pattern is as good as its instances, with unknown
+ones counting against it, and as the share of its places in all texts that
+have an identifier, so that loose words such as "the" get nowhere. An instance
+is as good as its best pattern. Unknown identifiers next to patterns of high
+confidence, each with several different seeds, become spans of kind ``id``.
 
 All work is DataFrame functions. A null text counts as empty and has no
 spans. Rows that repeat a doc_id each give their own result.
@@ -15,7 +16,7 @@ spans. Rows that repeat a doc_id each give their own result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.llm.common import read_table, texts
@@ -34,7 +35,10 @@ KINDS = [*PATTERNS, "id"]
 # An identifier-like word: six characters or more, one of them a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9._%+@/-])(?=[A-Za-z/_-]*+[0-9])[A-Za-z0-9][A-Za-z0-9/_-]{4,}+"
 CONTEXT_CHARS = 80
-BEFORE = r"(\S+\s+\S+\s+\S+)\s*$"
+# Words of a pattern at most, and signs that may stand between them and the match.
+WORDS = 3
+OPENING = r"[\"'`(\[{<]+$"
+CLOSING = r"^[\"'`)\]}>.,;:!?]+"
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.8
 ROUNDS = 3
@@ -56,20 +60,46 @@ def valid() -> F.Column:
             .when(F.col("kind") == "phone", n.between(9, 15)).otherwise(F.col("kind") == "email"))
 
 
-def learned(found: DataFrame, min_seeds: int, min_confidence: float, rounds: int) -> DataFrame:
+def contexts(before: Column, after: Column) -> Column:
+    """The patterns of a match: ``<`` and the words before it, ``>`` and the words after it."""
+    before = F.split(F.trim(F.regexp_replace(F.lower(before), OPENING, "")), r"\s+")
+    after = F.split(F.trim(F.regexp_replace(F.lower(after), CLOSING, "")), r"\s+")
+    near = [F.when(F.size(w) >= n, F.concat(F.lit(side), F.array_join(F.slice(w, start, n), " ")))
+            for n in range(1, WORDS + 1) for side, w, start in (("<", before, -n), (">", after, 1))]
+    return F.filter(F.array(*near), lambda p: p.rlike(r"\p{L}"))
+
+
+def occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """phrase and how often it stands in the texts (``places``)."""
+    words = F.split(F.lower(F.trim("text")), r"\s+")
+    rows = docs.select(words.alias("w")).select(F.explode(F.arrays_zip(
+        *(F.slice("w", n, F.size("w")).alias(f"w{n}") for n in range(1, WORDS + 1)))).alias("w")).select("w.*")
+    runs = [F.when(F.col(f"w{n}").isNotNull(), F.concat_ws(" ", *(f"w{i}" for i in range(1, n + 1)))) for n in range(1, WORDS + 1)]
+    return (rows.select(F.explode(F.array(*runs)).alias("phrase")).join(phrases, "phrase", "left_semi")
+            .groupBy("phrase").agg(F.count(F.lit(1)).alias("places")))
+
+
+def learned(docs: DataFrame, found: DataFrame, min_seeds: int, min_confidence: float, rounds: int) -> DataFrame:
     """Patterns of high confidence (column ``pattern``) from seeds and unknown identifiers."""
-    graph = materialize(found.where("pattern <> ''").groupBy("pattern", F.lower("match").alias("instance"))
-                        .agg(F.max((F.col("kind") != "id").cast("double")).alias("seed")), "pattern-instances")
-    scores = graph.select("instance", F.col("seed").alias("score")).groupBy("instance").agg(F.max("score").alias("score"))
+    graph = materialize(found.select(F.explode("patterns").alias("pattern"), F.lower("match").alias("instance"), "kind")
+                        .groupBy("pattern", "instance")
+                        .agg(F.max((F.col("kind") != "id").cast("double")).alias("seed"), F.count(F.lit(1)).alias("times")), "pattern-instances")
+    # Patterns with fewer instances can never have enough seeds.
+    held = materialize(graph.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"), F.sum("times").alias("times"))
+                       .where(F.col("n") >= min_seeds).withColumn("phrase", F.expr("substring(pattern, 2)")), "frequent-patterns")
+    places = occurrences(docs, held.select("phrase").distinct())
+    share = F.col("times") / F.greatest("times", F.coalesce("places", F.lit(0)))
+    held = materialize(held.join(places, "phrase", "left").select("pattern", share.alias("share")).where(F.col("share") >= min_confidence),
+                       "tight-patterns")
+    graph = materialize(graph.drop("times").join(held, "pattern"), "tight-instances")
+    scores = graph.groupBy("instance").agg(F.max("seed").alias("score"))
     for _ in range(rounds):
         patterns = materialize(
             graph.join(scores, "instance").groupBy("pattern")
-            .agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.sum("seed").alias("seeds"))
+            .agg((F.max("share") * F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.sum("seed").alias("seeds"))
             .where(F.col("seeds") >= min_seeds), "patterns")
-        reached = graph.join(patterns, "pattern").groupBy("instance").agg(
-            (1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("reached"))
-        scores = materialize(graph.groupBy("instance").agg(F.max("seed").alias("seed")).join(reached, "instance", "left")
-                             .select("instance", F.greatest("seed", F.coalesce("reached", F.lit(0.0))).alias("score")), "instances")
+        scores = materialize(graph.join(patterns.select("pattern", "confidence"), "pattern", "left").groupBy("instance")
+                             .agg(F.greatest(F.max("seed"), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("score")), "instances")
     return patterns.where(F.col("confidence") >= min_confidence).select("pattern")
 
 
@@ -80,7 +110,7 @@ def find(docs: DataFrame, min_seeds: int = MIN_SEEDS, min_confidence: float = MI
     arrays = [matches(F.when(sought[k], text).otherwise(""), p, k, CONTEXT_CHARS) for k, p in PATTERNS.items()]
     arrays.append(matches(F.when(has_digit, text).otherwise(""), IDENTIFIER, "id", CONTEXT_CHARS))
     found = located(texts(docs), arrays)
-    found = found.withColumn("pattern", F.lower(F.regexp_extract("before", BEFORE, 1))).drop("before", "after", "place")
+    found = found.withColumn("patterns", contexts(F.col("before"), F.col("after"))).drop("before", "after", "place")
     found = materialize(found.withColumn("good", F.when(F.col("kind") == "id", True).otherwise(valid())), "candidates")
 
     base = found.where("good AND kind <> 'id'")
@@ -88,10 +118,12 @@ def find(docs: DataFrame, min_seeds: int = MIN_SEEDS, min_confidence: float = MI
         base.select(F.col("row").alias("base_row"), F.col("start").alias("base_start"), F.col("end").alias("base_end")),
         F.expr("row = base_row AND start < base_end AND end > base_start"), "left_anti")
     unknown = materialize(unknown.select(found.columns), "unknown")
-    patterns = learned(base.unionByName(unknown), min_seeds, min_confidence, rounds)
-    spans = base.unionByName(unknown.join(patterns, "pattern", "left_semi").select(found.columns))
+    patterns = learned(texts(docs), base.unionByName(unknown), min_seeds, min_confidence, rounds)
+    known = (unknown.select("row", "start", F.explode("patterns").alias("pattern")).join(patterns, "pattern", "left_semi")
+             .select("row", "start").distinct())
+    spans = base.unionByName(unknown.join(known, ["row", "start"], "left_semi").select(found.columns))
     rows = found.select("doc_id", "row").distinct()
-    return rows.join(spans.drop("doc_id", "pattern", "good"), "row", "left").select("doc_id", "row", "kind", "start", "end", "match")
+    return rows.join(spans.drop("doc_id", "patterns", "good"), "row", "left").select("doc_id", "row", "kind", "start", "end", "match")
 
 
 def summary(spans: DataFrame) -> DataFrame:

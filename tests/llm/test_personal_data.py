@@ -52,6 +52,14 @@ def test_context_of_seeds_reveals_unseen_identifiers(spark):
     assert [(r.doc_id, r.match) for r in got] == [(20, "AB-77123")]
 
 
+def test_short_contexts_on_both_sides_count_and_loose_words_do_not(spark):
+    rows = [(i, f"w{'abcdefghijkl'[i]} q{'abcdefghijkl'[i]} Phone: user{i}@mail.example z{'abcdefghijkl'[i]}") for i in range(12)]
+    rows += [(20 + i, f"{'abcdefghijkl'[i]}x the user{i}@post.example reachable {'abcdefghijkl'[i]}y") for i in range(12)]
+    rows += [(40, "other words Phone: AB-77123 end"), (41, "some CD-88123 reachable now"), (42, "all the EF-99123 things"), (43, "the cat and the dog " * 9)]
+    got = personal_data.find(spark.createDataFrame(rows, "doc_id long, text string")).where("kind = 'id'").collect()
+    assert {(r.doc_id, r.match) for r in got} == {(40, "AB-77123"), (41, "CD-88123")}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.summary(personal_data.find(none)).count() == 0
