@@ -7,7 +7,7 @@ the same place is an instance of it. Scores then flow over the graph of
 patterns and instances: a pattern is as good as its instances, with unknown
 ones counting against it, and as the share of its places in all texts that
 have an identifier, so that loose words such as "the" get nowhere. An instance
-is as good as its best pattern. Unknown identifiers next to patterns of high
+is as good as its best pattern, and a seed itself once that is good enough. Unknown identifiers next to patterns of high
 confidence, each with several different seeds, become spans of kind ``id``.
 
 All work is DataFrame functions. A null text counts as empty and has no
@@ -96,7 +96,7 @@ def learned(docs: DataFrame, found: DataFrame, min_seeds: int, min_confidence: f
     for _ in range(rounds):
         patterns = materialize(
             graph.join(scores, "instance").groupBy("pattern")
-            .agg((F.max("share") * F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.sum("seed").alias("seeds"))
+            .agg((F.max("share") * F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.count_if(F.col("score") >= min_confidence).alias("seeds"))
             .where(F.col("seeds") >= min_seeds), "patterns")
         scores = materialize(graph.join(patterns.select("pattern", "confidence"), "pattern", "left").groupBy("instance")
                              .agg(F.greatest(F.max("seed"), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("score")), "instances")

@@ -60,6 +60,14 @@ def test_short_contexts_on_both_sides_count_and_loose_words_do_not(spark):
     assert {(r.doc_id, r.match) for r in got} == {(40, "AB-77123"), (41, "CD-88123")}
 
 
+def test_discovered_identifiers_are_seeds_for_further_contexts(spark):
+    rows = [(i, f"Contact: user{i}@mail.example") for i in range(100)]
+    rows += [(200 + i, f"Contact: KD-{7000 + i}") for i in range(20)] + [(300 + i, f"Customer: KD-{7000 + i}") for i in range(20)]
+    rows += [(400, "Customer: KD-9999")]
+    got = personal_data.find(spark.createDataFrame(rows, "doc_id long, text string")).where("kind = 'id'").collect()
+    assert {r.doc_id for r in got} == {*range(200, 220), *range(300, 320), 400}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.summary(personal_data.find(none)).count() == 0
