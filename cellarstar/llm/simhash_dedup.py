@@ -158,16 +158,18 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
                 yield batch.iloc[at].assign(shard=shard, home=home)
 
     def links(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("node")
-        node = shard["node"].to_numpy()
-        low = node[link(shard["fingerprint"].to_numpy().view(np.uint64), shard["home"].to_numpy(), max_bits)]
+        node = np.sort(shard["fingerprint"].to_numpy())
+        home = shard.sort_values("fingerprint")["home"].to_numpy()
+        low = node[link(node.view(np.uint64), home, max_bits)]
         return pd.DataFrame({"a": node, "b": low})[node != low]
 
-    pairs = (nodes.where("node IS NOT NULL").mapInPandas(deal, "fingerprint long, node long, shard int, home boolean")
+    # Fingerprints are linked, not documents, so that rows without doc_id link others too.
+    pairs = (nodes.select("fingerprint").mapInPandas(deal, "fingerprint long, shard int, home boolean")
              .groupBy("shard").applyInPandas(links, "a long, b long"))
-    group = components(pairs).withColumnRenamed("node", "member")
-    classes = materialize(nodes.join(group, F.col("node") == F.col("member"), "left")
-                          .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "classes")
+    linked = materialize(nodes.join(components(pairs).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                         .select("fingerprint", "node", F.coalesce("component", "fingerprint").alias("component")), "linked")
+    lowest = linked.groupBy("component").agg(F.min("node").alias("component_id"))
+    classes = materialize(linked.join(lowest, "component").select("fingerprint", "component_id"), "classes")
     return (prints.join(classes, "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 

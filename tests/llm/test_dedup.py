@@ -73,6 +73,21 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
 
 
+def test_rows_without_id_link_documents(spark):
+    rng = random.Random(6)
+    text = [str(rng.random()) for _ in range(300)]
+    chain = [" ".join(text[:i] + ["new"] + text[i + 1:]) for i in range(300)]
+    prints = [simhash_dedup.fingerprint(t) for t in chain]
+
+    def near(i, j):
+        return (prints[i] ^ prints[j]).bit_count() <= simhash_dedup.MAX_BITS
+
+    a, b, c = next((a, b, c) for b in range(300) for a in range(300) for c in range(a) if near(a, b) and near(b, c) and not near(a, c))
+    frame = spark.createDataFrame([(1, chain[a]), (None, chain[b]), (2, chain[c]), (None, "alone")], "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.component_id or 0) for r in simhash_dedup.near_copies(frame).collect()))
+    assert got == [(0, 0), (0, 1), (1, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("per_shard", [40, 300])
 def test_sharded_search_finds_every_link(per_shard):
     rng = np.random.default_rng(5)
