@@ -9,7 +9,7 @@ their states, and the strongest window gives the document's score, calibrated
 on the training documents.
 
 Training is numpy, on a bounded sample of labelled texts (``TRAIN_DOCS`` per
-label, up to ``TRAIN_CHARS`` characters of each from a hashed place). As labels
+label). The sample is drawn from the labels, so no other text is read for it. As labels
 are given per document, a toxic text is represented by its window with the most
 telling words.
 
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.llm.common import in_fold, read_table, sample_per_label, texts
+from cellarstar.session import materialize
 
 STEP = 16  # a window has two steps
 HIDDEN = 8
@@ -37,7 +38,6 @@ VOCABULARY = 4096
 GROUP_CHARS = 4
 GROUP_BUCKETS = 1 << 17
 TRAIN_DOCS = 1000
-TRAIN_CHARS = 8000
 EPOCHS = 3
 CLEAN_LOGIT = -8.0
 WINDOWS_AT_ONCE = 1024
@@ -226,9 +226,7 @@ def telling(split: list[list[str]], target: np.ndarray) -> tuple[dict[str, float
 
 def train(labelled: DataFrame, per_label: int = TRAIN_DOCS) -> WindowNetwork | float:
     """A network from doc_id, text and toxic (0 or 1); the share of toxic rows if only one class is there."""
-    place = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.greatest(F.length("text") - TRAIN_CHARS, F.lit(1))).cast("int")
-    rows = (sample_per_label(labelled.where("toxic IN (0, 1) AND text IS NOT NULL"), "toxic", per_label)
-            .select("toxic", F.substring("text", place + 1, F.lit(TRAIN_CHARS)).alias("text")).collect())
+    rows = sample_per_label(labelled.where("toxic IN (0, 1) AND text IS NOT NULL"), "toxic", per_label).select("toxic", "text").collect()
     rows.sort()
     target = np.array([r.toxic for r in rows], np.float32)
     if len(set(target)) < 2:
@@ -291,5 +289,6 @@ def score(docs: DataFrame, network: WindowNetwork | float) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """doc_id, held_out, score and predicted of every document; fold 0 of 5 is held out."""
     docs, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
-    labelled = docs.select("doc_id", "text").where(~in_fold(5, 0)).join(labels.select("doc_id", "toxic"), "doc_id")
+    chosen = sample_per_label(labels.select("doc_id", "toxic").where("toxic IN (0, 1)").where(~in_fold(5, 0)), "toxic", TRAIN_DOCS)
+    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     return score(docs, train(labelled)).select("doc_id", in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
