@@ -8,6 +8,7 @@ its rows in one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ def value_range(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
+def column_profile(tables: Mapping[str, DataFrame], table_column: str = "table_name") -> DataFrame:
+    """One row per table and column: rows, null_values and distinct_values (exact, NULL left out)."""
+    parts = []
+    for table, df in tables.items():
+        measures = [F.struct(F.lit(table).alias(table_column), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+                             F.count_if(F.col(c).isNull()).alias("null_values"), F.count_distinct(c).alias("distinct_values")) for c in df.columns]
+        parts.append(df.agg(F.array(*measures).alias("m")).select(F.inline("m")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct()
 
@@ -137,26 +148,28 @@ def check_constraints(tables: Mapping[str, DataFrame], primary: Mapping[str, str
     non-NULL value absent from the referenced column. Columns: check_kind,
     table_name, column_name, value (as text), rows.
     """
-    parts = []
-    for table, col in primary.items():
-        per_value = tables[table].groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(per_value.where((F.col("rows") > 1) | F.col("v").isNull()).select(
-            F.lit("primary_key").alias("check_kind"), F.lit(table).alias("table_name"),
-            F.lit(col).alias("column_name"), F.col("v").cast("string").alias("value"),
-            F.col("rows")))
-    for table, col, ref_table, ref_col in foreign:
-        ref = tables[ref_table].select(F.col(ref_col).alias("_r")).distinct()
-        values = (tables[table].where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("rows")))
-        missing = values.join(ref, values["v"] == ref["_r"], "left_anti")
-        parts.append(missing.select(
-            F.lit("foreign_key").alias("check_kind"), F.lit(table).alias("table_name"),
-            F.lit(col).alias("column_name"), F.col("v").cast("string").alias("value"),
-            F.col("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    used, referenced = [], []
+    for table, df in tables.items():
+        checks = [("primary_key", primary[table], None)] if table in primary else []
+        checks += [("foreign_key", col, f"{ref}.{ref_col}") for t, col, ref, ref_col in foreign if t == table]
+        if not checks:
+            continue
+        # One scan and one aggregate per table: a grouping set for each checked column.
+        columns = list(dict.fromkeys(col for _, col, _ in checks))
+        counted = df.groupingSets([[c] for c in columns], *columns).agg(F.grouping_id(*columns).alias("_set"), F.count(F.lit(1)).alias("rows"))
+        sets = {c: (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - i)) for i, c in enumerate(columns)}
+        found = [F.when(F.col("_set") == sets[col], F.struct(
+            F.lit(kind).alias("check_kind"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+            F.lit(ref).cast("string").alias("_ref"), F.col(col).cast("string").alias("value"))) for kind, col, ref in checks]
+        used.append(counted.select(F.explode(F.array_compact(F.array(*found))).alias("c"), "rows").select("c.*", "rows")
+                    .where(F.when(F.col("check_kind") == "primary_key", (F.col("rows") > 1) | F.col("value").isNull())
+                           .otherwise(F.col("value").isNotNull())))
+    for ref, ref_col in dict.fromkeys((r, c) for _, _, r, c in foreign):
+        referenced.append(tables[ref].select(F.lit(f"{ref}.{ref_col}").alias("_ref"), F.col(ref_col).cast("string").alias("value")).distinct())
+    report = reduce(DataFrame.unionByName, used)
+    if referenced:
+        report = report.join(reduce(DataFrame.unionByName, referenced), ["_ref", "value"], "left_anti")
+    return report.select("check_kind", "table_name", "column_name", "value", "rows")
 
 
 def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:

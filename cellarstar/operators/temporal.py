@@ -9,9 +9,12 @@ interval holding their timestamp. Two physical strategies:
   join, with no shuffle of the fact side and no skew exposure.
 * ``bucketed`` - large histories: every interval is repeated once per
   time bucket it overlaps, and facts join on (key, bucket) plus the range
-  predicate. A hot key is spread over its buckets instead of one task.
+  predicate. A hot key is spread over its buckets instead of one task. All
+  bounds come from the intervals, so the facts may be a stream.
 
-Intervals of a key never overlap, so neither strategy multiplies rows.
+The validity intervals of a key never overlap, so a join with them keeps the
+number of rows. Other periods may overlap: a row then comes once for each
+period that holds it.
 """
 
 from __future__ import annotations
@@ -53,8 +56,9 @@ def interval_join(df: DataFrame, intervals: DataFrame, key: str, ts: str,
                   columns: Sequence[str], valid_from: str = "valid_from",
                   valid_to: str = "valid_to", undated: str = "open",
                   strategy: str = "auto", bucket: str = "month",
-                  max_rows: int | None = None, known_rows: int | None = None) -> DataFrame:
-    """Left-join interval attributes ``columns`` to each row of ``df``.
+                  max_rows: int | None = None, known_rows: int | None = None,
+                  how: str = "left") -> DataFrame:
+    """Join interval attributes ``columns`` to each row of ``df`` (``how``: left or inner).
 
     A row matches the interval of its ``key`` with
     ``valid_from <= ts < valid_to`` (NULL ``valid_to`` is open). With
@@ -70,39 +74,34 @@ def interval_join(df: DataFrame, intervals: DataFrame, key: str, ts: str,
         if strategy == "broadcast":
             side, small = F.broadcast(iv), True
         else:
-            side, small = bounded_broadcast(iv, None, known_rows)
+            side, small = bounded_broadcast(iv, max_rows, known_rows)
         if small:
             cond = (F.col(key) == side["_k"]) & _range_condition(
                 F.col(ts), side["_from"], side["_to"], undated_open)
-            return df.join(side, cond, "left").drop("_k", "_from", "_to")
+            return df.join(side, cond, how).drop("_k", "_from", "_to")
     if strategy not in ("auto", "bucketed"):
         raise ValueError(strategy)
-    return _bucketed_join(df, iv, key, ts, columns, undated_open, bucket)
+    return _bucketed_join(df, iv, key, ts, undated_open, bucket, how)
 
 
-def _bucketed_join(df: DataFrame, iv: DataFrame, key: str, ts: str, columns: Sequence[str],
-                   undated_open: bool, bucket: str) -> DataFrame:
+def _bucketed_join(df: DataFrame, iv: DataFrame, key: str, ts: str, undated_open: bool,
+                   bucket: str, how: str) -> DataFrame:
     undated = F.lit(UNDATED_BUCKET).cast("date")
-    # The last bucket an open interval must reach is the latest fact bucket:
-    # one scalar, computed by a distributed aggregate.
-    latest = df.agg(F.max(F.to_date(F.col(ts))).alias("m")).first()["m"]
+    iv = iv.where(F.col("_from").isNotNull() & (F.col("_to").isNull() | (F.col("_to") > F.col("_from"))))
+    # After the latest bound nothing changes: open intervals end in its bucket, and later rows look there.
+    latest = iv.agg(F.max(F.to_date(F.greatest("_from", "_to")))).first()[0]
+    last = F.trunc(F.lit(latest.isoformat() if latest else "1900-01-01").cast("date"), bucket)
     first = F.trunc(F.to_date(F.col("_from")), bucket)
-    open_end = (F.trunc(F.lit(latest.isoformat()).cast("date"), bucket) if latest is not None
-                else first)
-    end = F.when(F.col("_to").isNull(), open_end).otherwise(
+    end = F.when(F.col("_to").isNull(), last).otherwise(
         F.trunc(F.to_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")), bucket))
-    step = F.expr(f"INTERVAL 1 {bucket.upper()}")
-    spread = (iv.where(F.col("_from").isNotNull())
-                .withColumn("_bucket", F.explode(F.sequence(first, F.greatest(first, end), step))))
+    spread = iv.withColumn("_bucket", F.explode(F.sequence(first, end, F.expr(f"INTERVAL 1 {bucket.upper()}"))))
     if undated_open:
-        opened = (iv.where(F.col("_from").isNotNull() & F.col("_to").isNull())
-                    .withColumn("_bucket", undated))
-        spread = spread.unionByName(opened)
-    fact_bucket = F.coalesce(F.trunc(F.to_date(F.col(ts)), bucket), undated)
-    left = df.withColumn("_fb", fact_bucket)
+        spread = spread.unionByName(iv.where(F.col("_to").isNull()).withColumn("_bucket", undated))
+    of_row = F.least(F.trunc(F.to_date(F.col(ts)), bucket), last)
+    left = df.withColumn("_fb", F.when(F.col(ts).isNull(), undated).otherwise(of_row))
     cond = ((left[key] == spread["_k"]) & (left["_fb"] == spread["_bucket"])
             & _range_condition(left[ts], spread["_from"], spread["_to"], undated_open))
-    return left.join(spread, cond, "left").drop("_k", "_from", "_to", "_bucket", "_fb")
+    return left.join(spread, cond, how).drop("_k", "_from", "_to", "_bucket", "_fb")
 
 
 def asof_join(df: DataFrame, history: DataFrame, key: str, ts: str, start: str,

@@ -11,12 +11,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellarstar.functions.dates import UNKNOWN_DATE
 from cellarstar.operators.keys import assign_keys
 from cellarstar.plans.billing import (
-    build_enriched_lines, build_price_intervals, build_unified_lines,
+    CURRENT_SYSTEM, LEGACY_SYSTEM, build_enriched_lines, build_price_intervals, build_unified_lines,
 )
 from cellarstar.plans.masters import (
     build_customer_master, build_customer_union, build_employee_master, build_product_versions,
@@ -25,16 +24,25 @@ from cellarstar.plans.star import integrity_report
 from cellarstar.plans.warehouse import (
     STAR_DDL, STAR_TABLES, build_dim_age_band, build_dim_calendar, build_dim_customer,
     build_dim_employee, build_dim_geography, build_dim_product, build_fact_sales_rows,
-    build_fact_stock, build_star, key_fact_sales, star_columns, dated_years,
+    build_fact_stock, build_star, key_fact_sales, dated_years,
 )
 from cellarstar.session import materialize
 from cellarstar.sources.raw import RAW_TABLES, Sources
+from cellarstar.sources.releases import ReleasedTables
 from cellarstar.sources.sinks import TableStore, row_counts
 
 STAGING_DATABASE = "cellarstar_staging"
 WAREHOUSE_DATABASE = "cellarstar_dw"
 VIEW_DATABASE = "cellarstar_views"
 
+# What tells one invoice from another, in the sales fact and in the ledger of loaded ones.
+INVOICE = ["source_system", "invoice_id", "date_key"]
+LEDGER_DDL = {
+    "loaded_invoices": "source_system string, invoice_id bigint, date_key date, month date",
+    "loaded_days": "source_system string, date_key date, invoices bigint, checksum decimal(38,0), last_sale_key bigint",
+    "waiting_invoices": "source_system string, invoice_id bigint, date_key date",
+}
+
 
 def stage_sources(src: Sources, store: TableStore, parallel: int = 4) -> DataFrame:
     """Land every raw source unchanged in ``stg_<name>`` (full refresh).
@@ -57,21 +65,23 @@ def stage_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_sources(Sources(spark, source_dir), TableStore(spark, database=STAGING_DATABASE))
 
 
-def create_star_tables(store: TableStore) -> DataFrame:
-    """Drop and recreate the eight warehouse tables, empty and typed.
+def warehouse_tables(spark: SparkSession, root: str | None = None, database: str = WAREHOUSE_DATABASE) -> ReleasedTables:
+    """The eight warehouse tables, and the ledger of loaded invoices, under one pointer."""
+    return ReleasedTables(spark, STAR_DDL | LEDGER_DDL, database, root, internal=list(LEDGER_DDL))
+
+
+def create_star_tables(warehouse: ReleasedTables) -> DataFrame:
+    """Replace the eight warehouse tables by empty ones.
 
     Returns table_name, position, column_name and data_type.
     """
-    spark = store.spark
     listing = []
     for table in STAR_TABLES:
-        schema = StructType.fromDDL(STAR_DDL[table])
-        spark.sql(f"DROP TABLE IF EXISTS {store.qualified(table)}")
-        path = store.write(table, spark.createDataFrame([], schema))
-        store.publish(table, path, schema)
-        for pos, field in enumerate(store.table(table).schema.fields, start=1):
-            listing.append((table, pos, field.name, field.dataType.simpleString()))
-    return spark.createDataFrame(
+        schema = warehouse.schemas[table]
+        warehouse.write(table, warehouse.spark.createDataFrame([], schema))
+        listing += [(table, i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields, start=1)]
+    warehouse.publish(replace=STAR_TABLES, keep=False)
+    return warehouse.spark.createDataFrame(
         listing, "table_name string, position int, column_name string, data_type string")
 
 
@@ -80,16 +90,16 @@ def star_schema_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     for name in RAW_TABLES:
         src.table(name)
-    return create_star_tables(TableStore(spark, database=WAREHOUSE_DATABASE))
+    return create_star_tables(warehouse_tables(spark))
 
 
-def rebuild_warehouse(src: Sources, store: TableStore) -> DataFrame:
+def rebuild_warehouse(src: Sources, warehouse: ReleasedTables) -> DataFrame:
     """Full rebuild: dimensions with unknown members, calendar, then facts.
 
     Dimensions are written first and read back, so both facts look up the
-    same published keys. The integrity report must be empty before any
-    table is published; otherwise the earlier warehouse stays in place, as
-    it does if any table cannot be published.
+    same keys. The integrity report must be empty; then one release makes
+    all eight tables current together. If anything fails before, or the
+    driver dies, the earlier warehouse stays in place, whole.
     Returns table_name and row_count of the published tables.
     """
     dims = {
@@ -99,31 +109,24 @@ def rebuild_warehouse(src: Sources, store: TableStore) -> DataFrame:
         "dim_product": build_dim_product(src),
     }
     for name, df in dims.items():
-        store.write(name, df)
-    geo = store.read_version("dim_geography")
-    store.write("dim_customer", build_dim_customer(src, geography=geo))
-    written = {name: store.read_version(name) for name in
-               ("dim_geography", "dim_customer", "dim_employee", "dim_age_band", "dim_product")}
-    rows = build_fact_sales_rows(src, written["dim_customer"], written["dim_employee"],
-                                 written["dim_product"])
-    bound = src.rows("billing_detail", "billing_legacy")
-    store.write("fact_sales", key_fact_sales(rows, bound))
-    store.write("fact_stock", build_fact_stock(src, written["dim_product"]))
-    years = dated_years(store.read_version("fact_sales"), store.read_version("fact_stock"))
-    store.write("dim_calendar", build_dim_calendar(src, years=years))
-    tables = {name: store.read_version(name) for name in STAR_TABLES}
+        warehouse.write(name, df)
+    warehouse.write("dim_customer", build_dim_customer(src, geography=warehouse.written("dim_geography")))
+    rows = build_fact_sales_rows(src, *(warehouse.written(d) for d in ("dim_customer", "dim_employee", "dim_product")))
+    warehouse.write("fact_sales", key_fact_sales(rows, src.rows("billing_detail", "billing_legacy")))
+    warehouse.write("fact_stock", build_fact_stock(src, warehouse.written("dim_product")))
+    years = dated_years(warehouse.written("fact_sales"), warehouse.written("fact_stock"))
+    warehouse.write("dim_calendar", build_dim_calendar(src, years=years))
+    tables = {name: warehouse.written(name) for name in STAR_TABLES}
     violations = integrity_report(tables).limit(20).collect()
     if violations:
         raise ValueError(f"warehouse integrity check failed: {violations}")
-    store.publish_all({name: (store.version_path(name), StructType.fromDDL(STAR_DDL[name]))
-                       for name in STAR_TABLES})
-    return row_counts({name: store.table(name) for name in STAR_TABLES})
+    warehouse.publish(replace=STAR_TABLES, keep=False)
+    return row_counts(tables)
 
 
 def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish the whole warehouse from the raw sources."""
-    return rebuild_warehouse(Sources(spark, source_dir),
-                             TableStore(spark, database=WAREHOUSE_DATABASE))
+    return rebuild_warehouse(Sources(spark, source_dir), warehouse_tables(spark))
 
 
 def layer_frames(src: Sources) -> dict[str, DataFrame]:
@@ -166,35 +169,78 @@ def publish_layer_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_views(Sources(spark, source_dir), TableStore(spark, database=VIEW_DATABASE))
 
 
-def append_new_sales(src: Sources, store: TableStore) -> DataFrame:
+def source_invoices(src: Sources) -> DataFrame:
+    """Every invoice of both billing systems: its system, number and day, from the headers alone."""
+    day = F.coalesce(F.to_date("billing_date"), F.lit(UNKNOWN_DATE).cast("date")).alias("date_key")
+    headers = [(CURRENT_SYSTEM, src.billing), (LEGACY_SYSTEM, src.billing_legacy.where("product_id IS NOT NULL"))]
+    frames = [df.select(F.lit(label).alias("source_system"), F.col("billing_id").alias("invoice_id"), day) for label, df in headers]
+    return frames[0].unionByName(frames[1]).distinct()
+
+
+def invoices_by_day(invoices: DataFrame) -> DataFrame:
+    """Number of invoices and a sum of their hashes, per system and day: equal only for the same invoices."""
+    return invoices.groupBy("source_system", "date_key").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum(F.xxhash64("invoice_id").cast("decimal(38,0)")).alias("checksum"))
+
+
+def open_ledger(warehouse: ReleasedTables) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """Loaded invoices, their sums by day, invoices still without lines, and the largest sale_key.
+
+    After a full rebuild there is no ledger yet. Then it is taken once from the sales fact.
+    """
+    if "loaded_invoices" in warehouse.current()[1]:
+        invoices, days, waiting = (warehouse.table(t) for t in LEDGER_DDL)
+        return invoices, days, waiting, days.agg(F.max("last_sale_key")).first()[0] or 0
+    fact = warehouse.table("fact_sales")
+    invoices = materialize(fact.select(*INVOICE).distinct().withColumn("month", F.trunc("date_key", "month")), "loaded-invoices")
+    waiting = warehouse.read("waiting_invoices", [])
+    return invoices, invoices_by_day(invoices), waiting, fact.agg(F.max("sale_key")).first()[0] or 0
+
+
+def append_new_sales(src: Sources, warehouse: ReleasedTables) -> DataFrame:
     """Append the invoices that the published sales fact does not hold yet.
 
     An invoice is a number, a billing system and a day, so late and undated
-    ones load too, each once. Only invoice numbers with something new are
-    enriched, with all their lines, as discounts depend on whole invoices.
-    New rows are numbered after the largest published sale_key; earlier rows
-    are left as they are. The calendar first gets the years it lacks. The
-    published dimensions supply the keys. Returns the appended rows.
+    ones load too, each once. A ledger kept with the warehouse holds a sum of
+    the loaded invoices of each day; only days whose sum differs in the
+    sources are looked at, and of the ledger only their months are read.
+    Invoices whose lines have not come yet wait and are looked up again.
+
+    Only numbers with something new are enriched, with all their lines, as
+    discounts depend on whole invoices. New rows are numbered after the
+    largest published sale_key; earlier rows are left as they are. The
+    calendar gets the years it lacks, and the published dimensions supply the
+    keys. All of it becomes current in one release. Returns the appended rows.
     """
-    published = store.table("fact_sales")
-    lines = build_unified_lines(src)
-    day = F.coalesce(F.to_date("sale_time"), F.lit(UNKNOWN_DATE).cast("date"))
-    invoice = ["source_system", "invoice_id", "date_key"]
-    found = lines.select("source_system", F.col("billing_id").alias("invoice_id"), day.alias("date_key")).distinct()
-    new = materialize(found.join(published.select(*invoice).distinct(), same(found, published, invoice), "left_anti"), "new-invoices")
-    numbers = new.select("invoice_id").distinct()
+    invoices, days, waiting, last_key = open_ledger(warehouse)
+    found = materialize(invoices_by_day(source_invoices(src)), "invoices-by-day")
+    changed = found.join(days, same(found, days, [*found.columns]), "left_anti").select("source_system", "date_key")
+    # At most one row per system and calendar day.
+    months = [r[0] for r in changed.select(F.trunc("date_key", "month")).distinct().collect()]
+    known = invoices.where(F.col("month").isin(months))
+    candidates = source_invoices(src).join(F.broadcast(changed), ["source_system", "date_key"], "left_semi")
+    unseen = candidates.join(known, same(candidates, known, INVOICE), "left_anti").select(*INVOICE)
+    new = materialize(unseen.unionByName(waiting).distinct(), "new-invoices")
+
+    lines, numbers = build_unified_lines(src), new.select("invoice_id").distinct()
+    published = warehouse.tables()
     rows = build_fact_sales_rows(
-        src, store.table("dim_customer"), store.table("dim_employee"), store.table("dim_product"),
+        src, published["dim_customer"], published["dim_employee"], published["dim_product"],
         lines.join(numbers, lines["billing_id"].eqNullSafe(numbers["invoice_id"]), "left_semi"))
-    rows = rows.join(new, same(rows, new, invoice), "left_semi")
-    last_key = published.agg(F.max("sale_key")).first()[0] or 0
-    increment = materialize(assign_keys(rows, rows.columns, "sale_key", last_key + 1).select(
-        *star_columns("fact_sales")), "new-sales")
-    calendar = store.table("dim_calendar")
-    days = build_dim_calendar(src, years=dated_years(increment))
-    store.append("dim_calendar", materialize(days.join(calendar, "date_key", "left_anti"), "new-days"))
-    store.append("fact_sales", increment)
-    return increment
+    rows = rows.join(new, same(rows, new, INVOICE), "left_semi")
+    warehouse.write("fact_sales", assign_keys(rows, rows.columns, "sale_key", last_key + 1))
+    added = warehouse.written("fact_sales")
+    calendar = build_dim_calendar(src, years=dated_years(added))
+    warehouse.write("dim_calendar", calendar.join(published["dim_calendar"], "date_key", "left_anti"))
+
+    first = "loaded_invoices" not in warehouse.current()[1]
+    ledger = new.join(waiting, same(new, waiting, INVOICE), "left_anti").withColumn("month", F.trunc("date_key", "month"))
+    warehouse.write("loaded_invoices", ledger.unionByName(invoices) if first else ledger, ["month"])
+    warehouse.write("loaded_days", found.withColumn("last_sale_key", F.lit(added.agg(F.max("sale_key")).first()[0] or last_key)))
+    with_lines = added.select(*INVOICE).distinct()
+    warehouse.write("waiting_invoices", new.join(with_lines, same(new, with_lines, INVOICE), "left_anti"))
+    warehouse.publish(replace=["loaded_days", "waiting_invoices"], add=["fact_sales", "dim_calendar", "loaded_invoices"])
+    return added
 
 
 def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:

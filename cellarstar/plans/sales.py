@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cellarstar.operators.lookup import lookup_join
 from cellarstar.operators.quality import orphan_audit, reconcile_keys
+from cellarstar.operators.temporal import interval_join
 from cellarstar.plans.billing import (
     CURRENT_SYSTEM, LEGACY_SYSTEM, build_enriched_lines, build_header_detail_lines,
     build_invoice_discounts, build_invoice_totals, build_legacy_consolidation,
-    build_priced_lines, build_sale_ages, build_unified_lines,
+    build_price_intervals, build_priced_lines, build_sale_ages, build_unified_lines,
 )
 from cellarstar.plans.masters import build_customer_master
 from cellarstar.plans.warehouse import build_dim_product, dim_versions
@@ -58,6 +59,37 @@ def line_price_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
         "gross")
 
 
+def price_changes(src: Sources) -> DataFrame:
+    """Each dated price that differs from the product's price before: product_id, changed_at, old_price, new_price."""
+    known = build_price_intervals(src).where("valid_from IS NOT NULL AND price IS NOT NULL")
+    before = F.lag("price").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    return (known.withColumn("old_price", before).where("old_price <> price")
+            .select("product_id", F.col("valid_from").alias("changed_at"), "old_price", F.col("price").alias("new_price")))
+
+
+def price_change_impact(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Units and gross sold in the ``days`` before and after each price change.
+
+    When changes lie closer together, a line counts for each change whose
+    period holds it. Changes without sales stay, with zeros.
+    """
+    src = _src(spark, source_dir)
+    changes = price_changes(src)
+    span = F.expr(f"INTERVAL {int(days)} DAYS")
+    periods = changes.select("product_id", "changed_at", (F.col("changed_at") - span).alias("_start"), (F.col("changed_at") + span).alias("_end"))
+    lines = build_priced_lines(src).where("sale_time IS NOT NULL").select("product_id", "sale_time", "quantity", "gross")
+    near = interval_join(lines, periods, "product_id", "sale_time", ["changed_at"], "_start", "_end",
+                         undated="none", known_rows=src.rows("prices"), how="inner")
+    later = F.col("sale_time") >= F.col("changed_at")
+    sold = near.groupBy("product_id", "changed_at").agg(*[
+        F.sum(F.when(side, F.col(c))).alias(f"{name}_{when}")
+        for c, name in (("quantity", "units"), ("gross", "gross")) for when, side in (("before", ~later), ("after", later))])
+    found = changes.join(sold, ["product_id", "changed_at"], "left")
+    return found.select("product_id", "changed_at", "old_price", "new_price", *[
+        F.coalesce(c, F.lit(0)).cast("bigint" if c.startswith("units") else "double").alias(c)
+        for c in ("units_before", "units_after", "gross_before", "gross_after")])
+
+
 def line_capacity_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Litres per line from the capacity of the product version in force."""
     return build_priced_lines(_src(spark, source_dir)).select(

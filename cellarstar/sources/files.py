@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cellarstar.functions.casts import strict_cast
+
 LATIN_1 = "ISO-8859-1"
 
 # The workbook decoder runs inside tasks; shipping this module's functions
@@ -46,7 +48,7 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], schema: Stru
     def field(i: int, f: StructField):
         empty_is_null = retain_nulls or f.dataType.simpleString() != "string"
         value = F.nullif(F.col("fields")[i], F.lit("")) if empty_is_null else F.col("fields")[i]
-        return value.cast(f.dataType).alias(f.name)
+        return strict_cast(value, f.dataType).alias(f.name)
 
     return rows.select(*(field(i, f) for i, f in enumerate(struct.fields)))
 
@@ -151,18 +153,19 @@ def _coerce(value, type_name: str):
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructType | str,
                    decoder: Callable[[bytes, str], list[list[object]]] = xlsx_sheet_rows,
-                   glob: str = "*.xlsx") -> DataFrame:
+                   glob: str = "*.xlsx", headings: Sequence[str] | None = None) -> DataFrame:
     """Every workbook in ``folder``: sheet ``sheet``, first row the header.
 
     Workbooks are listed with the ``binaryFile`` source and decoded one per
     input row inside ``mapInPandas``, so the files are spread over the
-    executors. The header must name the schema's columns in order; a
-    missing sheet or header fails the job. A cell without a value is NULL, one with
+    executors. The header must name the schema's columns in order, or
+    ``headings`` where these differ; a missing sheet or header fails the job. A cell without a value is NULL, one with
     empty text the empty string, and a blank row a row of NULLs.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = [f.name for f in struct.fields]
     types = [f.dataType.simpleString() for f in struct.fields]
+    expected = list(headings or names)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
 
@@ -174,8 +177,8 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: StructT
                 if not rows:
                     raise ValueError(f"{path}: sheet {sheet!r} has no header row")
                 header = [str(h).strip() if h is not None else "" for h in rows[0]]
-                if header[:len(names)] != names:
-                    raise ValueError(f"{path}: header {header} does not match {names}")
+                if header[:len(names)] != expected:
+                    raise ValueError(f"{path}: header {header} does not match {expected}")
                 for row in rows[1:]:
                     padded = (list(row) + [None] * len(names))[:len(names)]
                     out.append([_coerce(v, t) for v, t in zip(padded, types)])

@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,18 @@ def test_interval_join_strategies_match_brute_force(spark):
         assert {r["id"]: r["v"] for r in got.collect()} == expected, strategy
 
 
+@pytest.mark.parametrize("strategy", ["broadcast", "bucketed"])
+def test_a_row_joins_every_overlapping_period_that_holds_it(spark, strategy):
+    start = dt.datetime(2001, 1, 15)
+    periods = [(i % 2, start + dt.timedelta(days=9 * i), start + dt.timedelta(days=9 * i + 70 * (i % 4)), i) for i in range(12)]
+    rows = [(i % 3, start + dt.timedelta(days=5 * i - 20), i) for i in range(60)] + [(1, None, 60)]
+    got = interval_join(spark.createDataFrame(rows, "k int, ts timestamp_ntz, i int"),
+                        spark.createDataFrame(periods, "k int, valid_from timestamp_ntz, valid_to timestamp_ntz, v int"),
+                        "k", "ts", ["v"], undated="none", strategy=strategy, how="inner")
+    expected = [(i, v) for k, ts, i in rows for p, a, b, v in periods if k == p and ts is not None and a <= ts < b]
+    assert sorted((r.i, r.v) for r in got.collect()) == sorted(expected)
+
+
 def test_interval_join_undated_none(spark):
     iv, facts, hist, rows = history_and_facts(spark, seed=3)
     expected = brute_force(hist, rows, undated_open=False)

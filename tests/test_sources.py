@@ -16,7 +16,8 @@ from cellarstar.plans.ingest import (
     extract_legacy_billing, read_customer_xml, read_employee_workbooks, read_product_files,
     read_stock_files,
 )
-from cellarstar.sources.files import xlsx_sheet_rows
+from cellarstar.sources.files import read_delimited, xlsx_sheet_rows
+from cellarstar.sources.jdbc import read_jdbc_query
 from cellarstar.sources.raw import RAW_DDL
 from cellarstar.sources.sinks import TableStore
 
@@ -148,6 +149,29 @@ def test_jdbc_extract_reads_every_row_once(spark, scratch):
     assert staged.count() == len(rows)
 
 
+def test_jdbc_query_ranges_hold_every_row_once(spark):
+    # A hot key, a far outlier, negative keys and NULLs.
+    keys = [None] * 5 + [7] * 60 + list(range(-20, 40)) + [10 ** 12]
+    rows = [(k, f" Text {i} ") for i, k in enumerate(keys)]
+    url = f"jdbc:derby:memory:q{uuid.uuid4().hex[:8]};create=true"
+    spark.createDataFrame(rows, "k bigint, t string").write.format("jdbc").option("url", url).option("dbtable", "T").mode("overwrite").save()
+    for parts in (1, 3, 8):
+        got = read_jdbc_query(spark, url, 'SELECT "k", "t" FROM T', split_on="k", parts=parts)
+        assert got.rdd.getNumPartitions() <= parts
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    assert read_jdbc_query(spark, url, 'SELECT "k", "t" FROM T WHERE "k" > 5 AND "k" < 0', split_on="k").count() == 0
+
+
+def test_delimited_text_that_does_not_convert_fails_without_ansi_mode(spark, scratch):
+    spark.createDataFrame([("1|2",), ("x|2",)], "value string").coalesce(1).write.text(f"{scratch}/t")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="not a int: x"):
+            read_delimited(spark, f"{scratch}/t", "a int, b int", "|").collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_table_store_refresh_replaces_published_version(spark, scratch):
     first = TableStore(spark, root=scratch, database="store_test")
     first.refresh("t", spark.createDataFrame([(1,), (2,)], "x int"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellarstar.operators.temporal import interval_join
 from cellarstar.plans.billing import build_header_detail_lines, build_price_intervals
 from cellarstar.plans.stock import closing_stock_by_month
+from cellarstar.session import BROADCAST_ROWS_KEY
 from cellarstar.sources.raw import Sources
 from cellarstar.streaming.sales import daily_gross_view, run_daily_gross
 from cellarstar.streaming.stock import closing_view, run_closing_stock
@@ -42,6 +43,16 @@ def test_daily_gross_survives_restart(spark, small_dir, scratch):
     assert_same_rows(daily_gross_view(spark, output).collect(), batch_daily_gross(src))
 
 
+def test_daily_gross_joins_a_price_list_too_long_to_broadcast(spark, small_dir, scratch):
+    src = Sources(spark, small_dir)
+    spark.conf.set(BROADCAST_ROWS_KEY, "5")
+    try:
+        run_daily_gross(src, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_KEY)
+    assert_same_rows(daily_gross_view(spark, f"{scratch}/out").collect(), batch_daily_gross(src))
+
+
 def test_closing_stock_order_independent_and_restartable(spark, small_dir, scratch):
     src = Sources(spark, small_dir)
     readings = src.stock_readings.withColumn("_h", F.abs(F.hash("reading_time", "quantity")) % 2)

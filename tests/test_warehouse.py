@@ -1,10 +1,9 @@
 from pyspark.sql import functions as F
 
-from cellarstar.plans.publish import rebuild_warehouse
+from cellarstar.plans.publish import rebuild_warehouse, warehouse_tables
 from cellarstar.plans.star import integrity_report
 from cellarstar.plans.warehouse import build_star
 from cellarstar.sources.raw import Sources
-from cellarstar.sources.sinks import TableStore
 from tests.worked_example import EXPECTED_FACT, write_sources
 
 
@@ -53,12 +52,12 @@ def test_worked_example_dimensions(spark, scratch):
 
 def test_rebuild_is_repeatable(spark, scratch):
     src_dir = write_sources(spark, scratch + "/src")
-    first = TableStore(spark, root=scratch + "/wh", database="wh_repeat_a")
+    first = warehouse_tables(spark, scratch + "/wh", "wh_repeat_a")
     counts = {r["table_name"]: r["row_count"] for r in
               rebuild_warehouse(Sources(spark, src_dir), first).collect()}
     assert counts["fact_sales"] == 7 and counts["dim_age_band"] == 6
     snapshot = {t: sorted(tuple(r) for r in first.table(t).collect()) for t in counts}
-    second = TableStore(spark, root=scratch + "/wh", database="wh_repeat_a")
+    second = warehouse_tables(spark, scratch + "/wh", "wh_repeat_a")
     rebuild_warehouse(Sources(spark, src_dir), second)
     again = {t: sorted(tuple(r) for r in second.table(t).collect()) for t in counts}
     assert snapshot == again
