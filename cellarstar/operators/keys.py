@@ -7,17 +7,15 @@ are interchangeable.
 
 * small inputs (row count proven below a bound) are numbered by
   ``row_number`` over one ordered window;
-* large inputs are first materialised once as a Parquet table in the
-  shared checkpoint folder, so the upstream plan runs once (range
-  partitioning samples its input before shuffling it). That table is
-  range-partitioned on the order, sorted within partitions, tagged with
-  ``monotonically_increasing_id`` (partition in the high bits, position in
-  the low bits) and materialised again. The counts per partition are read
-  from the tag column alone (one small row per partition reaches the
-  driver) and each key is computed from the tag, so counting and numbering
-  see the same partitions even though sampled range bounds differ from one
-  execution to the next. The written tables also keep numbering stable
-  when executors are lost.
+* large inputs are range-partitioned on the order, sorted within partitions,
+  tagged with ``monotonically_increasing_id`` (partition in the high bits,
+  position in the low bits) and written once, as a Parquet table in the
+  shared checkpoint folder. The counts per partition are read from the tag
+  column alone (one small row per partition reaches the driver) and each key
+  is computed from the tag, so counting and numbering see the same
+  partitions even though sampled range bounds differ from one execution to
+  the next. The written table also keeps numbering stable when executors are
+  lost. Sampling the ranges repeats only the steps since the last shuffle.
 """
 
 from __future__ import annotations
@@ -60,8 +58,7 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
     if method != "range":
         raise ValueError(method)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = materialize(df, "keys_input")
-    tagged = materialize(base.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    tagged = materialize(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
                          .withColumn("_rid", F.monotonically_increasing_id()), "keys_tagged")
     part = F.shiftright(F.col("_rid"), _LOW_BITS).cast("long")
     counts = sorted((r["p"], r["n"]) for r in

@@ -25,7 +25,7 @@ from cellarstar.operators.combine import (
     consolidate, exact_sum, group_total, join_header_detail,
 )
 from cellarstar.operators.lookup import first_per_key, lookup_join, ordering_struct
-from cellarstar.operators.rules import band_case_rows, best_rule, best_rule_bucketed
+from cellarstar.operators.rules import band_case_rows, best_rule, best_rule_bucketed, best_rule_searched
 from cellarstar.operators.temporal import interval_join, validity_intervals
 from cellarstar.session import materialize as materialize_table
 from cellarstar.plans.masters import (
@@ -190,7 +190,10 @@ def attach_discount(df: DataFrame, src: Sources, ts: str = "sale_time",
                  .withColumn("discount_id", F.col("_rule.discount_id"))
                  .withColumn("percentage", F.col("_rule.percentage")).drop("_rule"))
     else:
-        out = _attach_discount_bucketed(df, src, ts, amount)
+        out = best_rule_searched(df, ts, amount, usable_rules(src), "valid_from", "valid_until", "total_billing",
+                                 discount_rule_order(), ["discount_id", "percentage"])
+        if out is None:
+            out = _attach_discount_bucketed(df, src, ts, amount)
     rate = F.coalesce(F.col("percentage").cast("double") / F.lit(100.0), F.lit(0.0))
     return out.withColumn("discount_rate", rate)
 

@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from cellarstar.operators.lookup import bounded_broadcast, enrich, first_per_key
 from cellarstar.operators.quality import (
     check_constraints, duplicate_keys, orphan_audit, pattern_violations, reconcile_keys,
 )
-from cellarstar.operators.rules import band_case, best_rule, best_rule_bucketed
+from cellarstar.operators.rules import band_case, band_join, best_rule, best_rule_bucketed, best_rule_searched
 from cellarstar.operators.temporal import interval_join, validity_intervals
 
 T = dt.datetime
@@ -175,6 +174,54 @@ def test_best_rule_literal_and_bucketed_agree(spark):
     assert buck == {k: v for k, v in lit.items() if v is not None}
 
 
+def test_searched_rules_equal_trying_all(spark):
+    rng = random.Random(4)
+    start = T(2001, 1, 1)
+
+    def moment():
+        return start + dt.timedelta(days=rng.randrange(900), microseconds=rng.randrange(3))
+
+    rules = [(i, None if i % 97 == 0 else moment(), None if i % 5 == 0 else moment(), float(rng.randrange(400)), rng.choice([None, 5, 10]))
+             for i in range(10_001)]
+    facts = [(i, None if i == 0 else rng.choice(rules)[1 + i % 2], None if i == 1 else float(rng.randrange(-1, 401))) for i in range(300)]
+    got = best_rule_searched(
+        spark.createDataFrame(facts, "i int, ts timestamp_ntz, amt double"), "ts", "amt",
+        spark.createDataFrame(rules, "id long, f timestamp_ntz, u timestamp_ntz, thr double, pct smallint"), "f", "u", "thr",
+        [F.col("thr").desc(), F.col("pct").desc_nulls_last(), F.col("id").desc()], ["id", "pct"])
+
+    def best(ts, amount):
+        fit = [r for r in rules if None not in (ts, amount, r[1]) and r[1] <= ts and (r[2] is None or ts <= r[2]) and amount >= r[3]]
+        return max(fit, key=lambda r: (r[3], r[4] or -1, r[0]))[0] if fit else None
+
+    assert {r.i: r.id for r in got.collect()} == {i: best(ts, amount) for i, ts, amount in facts}
+
+
+@pytest.mark.parametrize("limit", ["2000000", "300"])
+def test_long_band_tables_equal_trying_all(spark, limit):
+    rng = random.Random(5)
+    bands = [(i, lo, lo + rng.randrange(-3, 40), f"b{i}") for i in range(3_000) for lo in [rng.randrange(90_000)]] + [(-1, None, 5, "x")]
+    values = [(rng.randrange(-50, 90_100),) for _ in range(2_000)] + [(7,)] * 50 + [(None,)]
+    spark.conf.set("spark.cellarstar.broadcastMaxRows", limit)
+    try:
+        got = band_join(spark.createDataFrame(values, "v long"), "v", spark.createDataFrame(bands, "k long, lo long, hi long, name string"),
+                        "lo", "hi", ["k", "name"]).collect()
+    finally:
+        spark.conf.unset("spark.cellarstar.broadcastMaxRows")
+    held = sorted(((lo, hi, k) for k, lo, hi, _ in bands if lo is not None))
+
+    def first(v):
+        return None if v is None else next((k for lo, hi, k in held if lo <= v <= hi), None)
+
+    assert sorted(((r.v, r.k, r.name) for r in got), key=str) == sorted(((v, first(v), None if first(v) is None else f"b{first(v)}") for v, in values), key=str)
+
+
+def test_three_million_bands(spark):
+    bands = spark.range(3_000_000).selectExpr("id * 10 AS lo", "id * 10 + 8 AS hi", "id AS k")
+    values = spark.range(0, 30_000_050, 997).toDF("v")
+    wrong = band_join(values, "v", bands, "lo", "hi", ["k"]).where("NOT k <=> IF(v % 10 = 9 OR v >= 30000000, NULL, v div 10)")
+    assert wrong.count() == 0
+
+
 def test_band_case(spark):
     bands = spark.createDataFrame([(1, 0, 12), (2, 13, 19), (5, 66, 66), (6, 67, 120)],
                                   "key int, lo int, hi int")
@@ -282,7 +329,6 @@ def test_asof_join_and_key_lookup(spark):
 
 
 def test_band_join_and_star_query(spark):
-    from cellarstar.operators.rules import band_join
     from cellarstar.operators.star import star_query
     bands = spark.createDataFrame([(1, 0, 12, "kid"), (2, 13, 19, "teen")],
                                   "key int, lo int, hi int, label string")
