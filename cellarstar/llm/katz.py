@@ -10,8 +10,9 @@ Pairs of two frequent words are counted in one table that every task holds. All
 pairs travel to the owner of their rarer word: tasks send what their documents hold,
 and owners return sums per document and, per context, the numbers that its backoff
 weight needs. Those weights form a table of all contexts, which is joined to the
-unseen pairs. As pairs of frequent words never travel, no owner has a hot key. Words
-are known by 63-bit hashes.
+unseen pairs. As pairs of frequent words never travel, no owner has a hot key. An owner
+keeps what it got as packed arrays and works through them a range of words at a time.
+Words are known by 63-bit hashes.
 
 Tokens are words in lower case (A-Z) and one end per text, which is also the
 context of the first word. A null text counts as empty and has the end alone. Rows
@@ -23,7 +24,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,8 +41,11 @@ END, OTHER = 0, 1
 MAX_DISCOUNTED = 5
 ADDED = 0.1
 TOKENS_PER_OWNER = 2 << 20
-CHARS_AT_ONCE = 8_000_000
-ROWS_AT_ONCE = 100_000
+CHARS_AT_ONCE = 4_000_000
+# An owner works on so many of its pairs at a time. Where to cut is found from every so manyth.
+PAIRS_AT_ONCE = 1 << 18
+KEYS_SAMPLED = 16
+SENT_AT_ONCE = 16
 
 # What owners return: sums of a document, sums of a context, pairs never seen, and totals.
 DOCUMENT, CONTEXT, UNSEEN, TOTAL = range(4)
@@ -87,10 +90,11 @@ def numbered(batches: Iterator[pd.DataFrame], vocabulary: dict[bytes, int]):
     for batch in batches:
         size = np.cumsum(batch["text"].str.len()) // CHARS_AT_ONCE
         for _, rows in batch.groupby(size.to_numpy(), sort=False):
-            found = [tokens(t) for t in rows["text"]]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            words = np.fromiter(map(Numbers(vocabulary).__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
-            del found
+            # Text by text, as lists of words take far more room than their numbers.
+            numbers = Numbers(vocabulary).__getitem__
+            found = [np.fromiter(map(numbers, tokens(t)), np.int64) for t in rows["text"]]
+            lengths, words = np.fromiter(map(len, found), np.int64, len(found)), np.concatenate(found)
+            del found, numbers
             yield rows["doc_id"], rows["training"].to_numpy(), lengths, words, np.concatenate(([END], words[:-1]))
 
 
@@ -124,6 +128,19 @@ def discounts(n: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(factor) & (factor > 0) & (factor < 1), factor, 1 - 0.5 / r)
 
 
+class Sent:
+    """The pairs of one owner in some documents: sorted by their word, with the documents that hold them."""
+
+    def __init__(self, row):
+        self.key = np.repeat(np.frombuffer(row.keys, np.int64), np.frombuffer(row.partners, np.uint32))
+        self.partner = np.frombuffer(row.partner, np.int64)
+        self.n, self.learned, self.slots = (np.frombuffer(x, np.uint32) for x in (row.n, row.learned, row.slots))
+        self.ends = np.concatenate(([0], np.cumsum(self.n, dtype=np.int64)))  # where the slots of each pair start
+        self.no_id = np.array([pd.isna(d) for d in row.docs])
+        self.docs = np.array([0 if missing else int(d) for d, missing in zip(row.docs, self.no_id)], np.int64)
+        self.sums = np.zeros((len(self.docs), 3 + len(TIMES)))
+
+
 def exchanged(docs: DataFrame, vocabulary: dict[bytes, int], counts: np.ndarray, owners: int) -> DataFrame:
     """What the owners of the other pairs return, in the columns of ANSWER."""
     classes = len(counts)
@@ -149,15 +166,27 @@ def exchanged(docs: DataFrame, vocabulary: dict[bytes, int], counts: np.ndarray,
                         "docs": [doc_id.iloc[used].astype("Int64").tolist()], "slots": [slot.astype(np.uint32).tobytes()]})
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in answers(pd.concat(batches)):
+        for part in answers([Sent(row) for batch in batches for row in batch.itertuples(index=False)]):
             yield part.reindex(columns=[c.split()[0] for c in ANSWER.split(", ")])
 
-    def answers(sent: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        keys, partners, partner, n, learned, slots = (
-            [np.frombuffer(x, t) for x in sent[c]] for c, t in
-            (("keys", np.int64), ("partners", np.uint32), ("partner", np.int64), ("n", np.uint32), ("learned", np.uint32), ("slots", np.uint32)))
-        sizes = [len(x) for x in partner]
-        key, partner, learned = np.concatenate([np.repeat(*x) for x in zip(keys, partners)]), np.concatenate(partner), np.concatenate(learned)
+    def answers(sent: list[Sent]) -> Iterator[pd.DataFrame]:
+        """What an owner has got, a range of its words at a time; sums of documents come last."""
+        some = np.sort(np.concatenate([s.key[::KEYS_SAMPLED] for s in sent]))
+        ranges = blocks(sum(len(s.key) for s in sent), PAIRS_AT_ONCE)
+        bounds = np.unique(some[np.arange(1, ranges) * len(some) // ranges])
+        cuts = [np.concatenate(([0], np.searchsorted(s.key, bounds), [len(s.key)])) for s in sent]
+        for r in range(len(bounds) + 1):
+            yield from answers_in_range([(s, slice(*c[r:r + 2])) for s, c in zip(sent, cuts)])
+        for start in range(0, len(sent), SENT_AT_ONCE):
+            group = sent[start:start + SENT_AT_ONCE]
+            sums = np.concatenate([s.sums for s in group])
+            yield pd.DataFrame({"kind": DOCUMENT, "doc_id": pd.arrays.IntegerArray(np.concatenate([s.docs for s in group]), np.concatenate([s.no_id for s in group])),
+                                **dict(zip(("known", "logs", "pair_logs", *TIMES), sums.T))})
+
+    def answers_in_range(parts: list[tuple[Sent, slice]]) -> Iterator[pd.DataFrame]:
+        key, partner, learned = (np.concatenate([getattr(s, c)[part] for s, part in parts]) for c in ("key", "partner", "learned"))
+        if not len(key):
+            return
         names, key = np.unique(key, return_inverse=True)
         follows = partner < 0
         single = np.bincount(key, np.where(follows, 0, learned), len(names))[key]
@@ -166,32 +195,27 @@ def exchanged(docs: DataFrame, vocabulary: dict[bytes, int], counts: np.ndarray,
         mixed = partner * np.int64(0x1E3779B97F4A7C15) + key * np.int64(0x42B2AE3D27D4EB4F)
         _, first, pair = np.unique(mixed, return_index=True, return_inverse=True)
         count = np.bincount(pair, learned)
-        del mixed
+        seen = count[pair]
 
         first, times = first[count > 0], count[count > 0].astype(np.int64)
         contexts, at = np.unique(context[first], return_inverse=True)
         yield pd.DataFrame({"kind": [TOTAL], "known": [float(len(np.unique(key[first][~follows[first]])))]})
-        of_context = pd.DataFrame({"kind": CONTEXT, "context": contexts, "mass": np.bincount(at, single[first] + ADDED, len(contexts)),
-                                   **{c: np.bincount(at, times == r, len(contexts)) for r, c in enumerate(TIMES, 1)}})
-        for start in range(0, len(of_context), ROWS_AT_ONCE):
-            yield of_context.iloc[start:start + ROWS_AT_ONCE]
-        del of_context, contexts, at, first, times
-        done = 0
-        for size, docs, slot, many in zip(sizes, sent["docs"], slots, n):
-            part = slice(done, done + size)
-            done += size
-            ids = pd.array([None if pd.isna(d) else int(d) for d in docs], "Int64")
-            seen, one, word = (np.repeat(x, many) for x in (count[pair[part]], single[part], ~follows[part]))
-            groups = np.bincount(slot * np.int64(len(TIMES) + 1) + np.minimum(seen, len(TIMES)).astype(np.int64),
-                                 minlength=len(docs) * (len(TIMES) + 1)).reshape(len(docs), -1)
-            one_logs = np.log10(one + ADDED)
-            yield pd.DataFrame({
-                "kind": DOCUMENT, "doc_id": ids, "known": np.bincount(slot, word & (one > 0), len(docs)),
-                "logs": np.bincount(slot, word * one_logs, len(docs)),
-                "pair_logs": np.bincount(slot, np.where(seen > 0, np.log10(np.maximum(seen, 1)), one_logs), len(docs)),
-                **{c: groups[:, r] for r, c in enumerate(TIMES, 1)}})
-            new = seen == 0
-            yield pd.DataFrame({"kind": UNSEEN, "doc_id": ids[slot[new]], "context": np.repeat(context[part], many)[new]})
+        yield pd.DataFrame({"kind": CONTEXT, "context": contexts, "mass": np.bincount(at, single[first] + ADDED, len(contexts)),
+                            **{c: np.bincount(at, times == r, len(contexts)) for r, c in enumerate(TIMES, 1)}})
+        one_logs, word = np.log10(single + ADDED), ~follows
+        values = np.stack([word & (single > 0), word * one_logs, np.where(seen > 0, np.log10(np.maximum(seen, 1)), one_logs)])
+        done, new_docs, new_contexts = 0, [], []
+        for s, part in parts:
+            here = slice(done, done := done + part.stop - part.start)
+            slots, many = s.slots[s.ends[part.start]:s.ends[part.stop]], s.n[part]
+            for i, value in enumerate(values):
+                s.sums[:, i] += np.bincount(slots, np.repeat(value[here], many), len(s.docs))
+            group = np.repeat(np.minimum(seen[here], len(TIMES)).astype(np.int64), many)
+            s.sums[:, len(values):] += np.bincount(slots * np.int64(len(TIMES) + 1) + group, minlength=len(s.docs) * (len(TIMES) + 1)).reshape(len(s.docs), -1)[:, 1:]
+            new = slots[group == 0]
+            new_docs.append((s.docs[new], s.no_id[new]))
+            new_contexts.append(np.repeat(context[here], many)[group == 0])
+        yield pd.DataFrame({"kind": UNSEEN, "doc_id": pd.arrays.IntegerArray(*map(np.concatenate, zip(*new_docs))), "context": np.concatenate(new_contexts)})
 
     sent = docs.mapInPandas(send, "owner int, keys binary, partners binary, partner binary, n binary, learned binary, docs array<long>, slots binary")
     return sent.groupBy("owner").applyInPandas(answer, ANSWER)
