@@ -12,6 +12,7 @@ from cellarstar.operators.lookup import bounded_broadcast, enrich, first_per_key
 from cellarstar.operators.quality import (
     check_constraints, duplicate_keys, orphan_audit, pattern_violations, reconcile_keys,
 )
+from cellarstar.operators.ranks import rows_below
 from cellarstar.operators.rules import band_case, band_join, best_rule, best_rule_bucketed, best_rule_searched
 from cellarstar.operators.temporal import interval_join, validity_intervals
 
@@ -366,3 +367,11 @@ def test_profiling_operators(spark):
     assert [r["s"] for r in preview(df, 2, ["s"]).collect()] == [None, "a"]
     assert lookup_rows(df, "s", "b").count() == 2
     assert [tuple(r) for r in value_counts(df, "s").collect()] == [(None, 1), ("a", 1), ("b", 2)]
+
+
+def test_rows_below_counts_strictly_smaller_values(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.randrange(40), round(rng.gauss(0, 1), 1)) for i in range(500)]
+    got = rows_below(spark.createDataFrame(rows, "i int, a int, b double"), ["a", "b"]).collect()
+    assert sorted((r.i, r.a_below, r.b_below) for r in got) == [
+        (i, sum(x[1] < a for x in rows), sum(x[2] < b for x in rows)) for i, a, b in rows]
