@@ -71,6 +71,49 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
         assert got[100, 1] == 1.0 and 0.7 < got[101, 1] < 1
 
 
+def edited(item, rng, every):
+    """The item with about every n-th word changed, left out or followed by another one."""
+    out = []
+    for i, w in enumerate(item):
+        kind = rng.choice("cmaa") if rng.random() < 1 / every else ""
+        out += {"c": [f"new{i}"], "m": [], "a": [w, f"more{i}"], "": [w]}[kind]
+    return out
+
+
+@pytest.mark.parametrize("per_pass,at_once", [(1_000_000, 20_000), (60, 20_000), (1_000_000, 3)])
+def test_search_equals_aligning_every_item_with_every_document(spark, monkeypatch, per_pass, at_once):
+    monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", at_once)
+    rng = random.Random(4)
+    common = ["of", "the", "and", "in"]
+    # Item 3 stands there twice with different texts.
+    items = [(min(i, 22) if i != 20 else 3, [rng.choice(common) if rng.random() < 0.4 else f"w{rng.randrange(60)}" for _ in range(n)])
+             for i, n in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14, 16, 20, 25, 30, 40, 40, 40, 40, 50, 60])]
+    docs = []
+    for i in range(150):
+        filler = [[rng.choice(common) if rng.random() < 0.4 else f"v{rng.randrange(60)}" for _ in range(rng.randrange(60))] for _ in range(2)]
+        docs.append((i, filler[0] + edited(rng.choice(items)[1], rng, rng.choice([2, 3, 4, 5, 9])) + filler[1]))
+    expected = {}
+    for doc_id, text in docs:
+        for item_id, item in items:
+            score = decontamination.align(text, item)
+            if score >= 0.5 and score * len(item) >= min(len(item), 5) - 1e-9:
+                expected[doc_id, item_id] = max(score, expected.get((doc_id, item_id), 0))
+    got = decontamination.contaminated(spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string").repartition(3),
+                                       spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string"),
+                                       words_per_pass=per_pass).collect()
+    assert len(got) == len(expected) > 150
+    assert {(r.doc_id, r.item_id): r.score for r in got} == expected
+
+
+@pytest.mark.parametrize("every,score", [(3, 0.5125), (4, 0.625), (5, 0.7)])
+def test_copies_with_every_few_words_changed_are_found(spark, every, score):
+    item = [f"w{i}" for i in range(40)]
+    text = " ".join(f"new{i}" if i % every == every - 1 else w for i, w in enumerate(item))
+    got = decontamination.contaminated(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [r.score for r in got] == [pytest.approx(score, abs=0.02)]
+
+
 def test_many_edited_copies_are_found_beside_one_exact_text(spark):
     item = invented("aa", 39, 3).split()
     edited = [f"new{i}" if i in (7, 15, 23, 31) else w for i, w in enumerate(item)]
