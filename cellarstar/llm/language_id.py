@@ -5,10 +5,12 @@ several widths run over the bytes of a window, the strongest response of each
 filter is pooled, and a softmax layer gives the languages' probabilities. A
 document gets the language with the highest mean over its windows. The
 network is trained in numpy on a bounded sample of labelled rows
-(``TRAIN_DOCS`` per language, one window of each).
+(``TRAIN_DOCS`` per language, fewer beyond ``TRAIN_DOCS_IN_ALL``, one window of
+each).
 
 A text that is null or has no letter is ``und`` with score 0. With no labelled
-rows every text is ``und``. Labels need not be equally frequent.
+rows every text is ``und``. Labels need not be equally frequent, and there may be
+thousands of them.
 """
 
 from __future__ import annotations
@@ -20,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarstar.llm.common import in_fold, read_table, sample_per_label, texts
+from cellarstar.llm.common import in_fold, read_table, texts
 
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 TRAIN_DOCS = 1500
+TRAIN_DOCS_IN_ALL = 60_000
 EPOCHS = 12
 WINDOWS_AT_ONCE = 32
+TEXTS_AT_ONCE = 64
 
 # Byte classes: letters in lower case; digits, white space and other signs as one class each.
 CLASSES = np.full(256, 1, np.int16)
@@ -112,10 +116,25 @@ class ByteNetwork:
                     values -= 0.1 * change / np.sqrt(seen)
 
 
+def sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` rows of each language, picked by a hash of doc_id."""
+    counts = labelled.groupBy("lang").count().collect()
+    if not counts:
+        return labelled
+    wanted = max(1, min(per_language, TRAIN_DOCS_IN_ALL // len(counts)))
+    spread = 1 << 30
+    # One short row for each language, so that this side is always small.
+    shares = labelled.sparkSession.createDataFrame([(r["lang"], int(spread * min(1.0, wanted / r["count"]))) for r in counts],
+                                                   "lang string, share long")
+    return (labelled.join(F.broadcast(shares), "lang")
+            .where(F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(spread)) < F.col("share"))
+            .limit(2 * wanted * len(counts)))
+
+
 def train(labelled: DataFrame, per_language: int = TRAIN_DOCS) -> ByteNetwork | None:
     """A network for the values of ``lang``, from one window of each sampled text."""
     place = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int")
-    rows = (sample_per_label(labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'"), "lang", per_language)
+    rows = (sample(labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'"), per_language)
             .select("lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("text")).collect())
     rows.sort()
     if not rows:
@@ -123,7 +142,7 @@ def train(labelled: DataFrame, per_language: int = TRAIN_DOCS) -> ByteNetwork |
     labels = sorted({r.lang for r in rows})
     network = ByteNetwork(labels)
     network.fit(np.concatenate([windows(r.text.encode())[:1] for r in rows if r.text]),
-                np.array([labels.index(r.lang) for r in rows if r.text]))
+                np.searchsorted(labels, [r.lang for r in rows if r.text]))
     return network
 
 
@@ -137,12 +156,13 @@ def predict(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         for batch in batches:
             readable = np.array(batch.column("readable").to_pylist(), bool)
             names, scores = np.full(len(readable), UNKNOWN, object), np.zeros(len(readable))
-            cut = [windows(t.as_py().encode()) for t, r in zip(batch.column("text"), readable) if r]
-            if cut:
+            places, text = np.flatnonzero(readable), batch.column("text")
+            for some in (places[i:i + TEXTS_AT_ONCE] for i in range(0, len(places), TEXTS_AT_ONCE)):
+                cut = [windows(text[i].as_py().encode()) for i in some.tolist()]
                 firsts = np.cumsum([0, *map(len, cut[:-1])])
                 mean = np.add.reduceat(network.probabilities(np.concatenate(cut)), firsts) / [[len(x)] for x in cut]
-                names[readable] = np.array(network.labels, object)[mean.argmax(axis=1)]
-                scores[readable] = np.minimum(mean.max(axis=1), 1)
+                names[some] = np.array(network.labels, object)[mean.argmax(axis=1)]
+                scores[some] = np.minimum(mean.max(axis=1), 1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=["doc_id", "lang_pred", "score"])
 

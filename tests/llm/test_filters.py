@@ -38,6 +38,23 @@ def test_no_labels(spark, mixed):
     assert [r.lang_pred for r in language_id.predict(mixed, None).distinct().collect()][0] == "und"
 
 
+def test_thousands_of_languages(spark):
+    rows = [(i, f"{invented('aa', 4, i)} w{i % 2000}", f"l{i % 2000:04}") for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language_id.train(frame)
+    assert network.labels == [f"l{i:04}" for i in range(2000)]
+    got = language_id.predict(frame.limit(300), network).collect()
+    assert len(got) == 300 and all(r.lang_pred in network.labels and 0 <= r.score <= 1 for r in got)
+
+
+def test_repeated_rows_and_an_empty_table(spark, mixed):
+    network = language_id.train(language_id.labelled_rows(mixed))
+    got = language_id.predict(mixed.unionByName(mixed), network).groupBy("doc_id", "lang_pred", "score").count().collect()
+    assert {r["count"] for r in got} == {2}
+    assert language_id.train(language_id.labelled_rows(mixed.limit(0))) is None
+    assert language_id.predict(mixed.limit(0), network).count() == 0
+
+
 def slow_align(passage, item):
     table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
     for i, w in enumerate(item, 1):
@@ -149,3 +166,13 @@ def test_pipeline_drops_copies_leaks_and_unreadable_texts(spark, scratch):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert set(texts) <= set(got) and not {50, 52, 53, 54} & set(got)
     assert all(len(r.ids) == 4 * r.n_tokens for r in got.values())
+
+
+def test_texts_in_no_learned_language_go(spark, monkeypatch):
+    rows = [(i, invented("aa" if i % 2 else "bb", 60, i), "aa" if i % 2 else "bb") for i in range(200)]
+    docs = spark.createDataFrame(rows + [(900, "ж", None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert set(range(200)) <= kept
+    # No text can be surer than certain.
+    monkeypatch.setattr(corpus_pipeline, "MIN_LANGUAGE_LEAD", 1.01)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 0

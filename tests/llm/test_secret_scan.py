@@ -30,3 +30,30 @@ def test_look_alikes_go_and_credentials_stay(spark):
     assert secret_scan.find(frame, labelled.where("label = 0")).count() == 0
     assert secret_scan.find(frame.limit(0), labelled).count() == 0
     assert secret_scan.find(frame, labelled.limit(0)).count() >= 200
+
+
+def test_every_form_of_credential_is_a_candidate(spark):
+    # All values are made up for the test.
+    texts = {1: ("see qwmznxbvtrplkjhgfdsqwxyz there.", "qwmznxbvtrplkjhgfdsqwxyz"), 2: ("use eyJh.eyJzdWIi.c2ln-X1 now.", "eyJh.eyJzdWIi.c2ln-X1"),
+             3: ("password: hunter2", "hunter2"), 4: ("PWD='p!x$' ok", "p!x$"), 5: ("db_password=letmein", "letmein"),
+             6: ('{"secret": "a=b c"}', None), 7: ("the secret: people like it", None), 8: ("token=ab12cd34ef56ab78", "ab12cd34ef56ab78"),
+             9: ("." * 40_000, None), 10: ("a." * 40_000 + "b", "a." * 40_000 + "b"), 11: ("---------------------", None),
+             12: ('"api_key" : "Zx9-Q"', "Zx9-Q")}
+    docs = spark.createDataFrame([(i, t, None) for i, (t, _) in texts.items()], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in secret_scan.candidates(docs.unionByName(docs)).where("match IS NOT NULL").collect()}
+    assert {i: r.match for i, r in got.items()} == {i: m for i, (_, m) in texts.items() if m}
+    assert all(texts[i][0][r.start:r.end] == r.match for i, r in got.items())
+
+
+def test_documents_label_their_own_candidates(spark, scratch):
+    # Invented credentials under several names, and hashes, addresses and long words beside them.
+    def text(i):
+        value = "".join(rng.choices("abcdefghkmnpqrstuvwxyzABCDEFGHKLMNPQR0123456789", k=24)) + "7"
+        return (f"password = '{value}' end", f"commit {rng.randrange(16 ** 40):040x} fixed", "a counterrevolutionary thing",
+                f"secret: {value} end", "http://www.example.org/some/long/page")[i % 5]
+
+    docs = spark.createDataFrame([(i, text(i), "src") for i in range(500)] + [(None, None, None)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id for r in secret_scan.document_secrets(spark, scratch).collect()}
+    secrets = {i for i in range(500) if i % 5 in (0, 3)}
+    assert len(got & secrets) >= 198 and len(got - secrets) <= 5
