@@ -23,8 +23,9 @@ from cellarstar.llm import byte_bpe, decontamination, exact_dedup, language_id,
 from cellarstar.llm.common import read_table
 from cellarstar.session import materialize
 
-# Below this mean probability no learned language fits a text.
-MIN_LANGUAGE_SCORE = 0.3
+# No learned language fits a text whose best one is hardly likelier than an even guess: by less than
+# this share of the way from there to certainty.
+MIN_LANGUAGE_LEAD = 1 / 15
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -34,8 +35,11 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = language_id.predict(docs, language_id.train(language_id.labelled_rows(docs)))
-    return without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)))
+    network = language_id.train(language_id.labelled_rows(docs))
+    guess = 1 / len(network.labels) if network else 0
+    found = language_id.predict(docs, network)
+    return without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN)
+                                     | (F.col("score") < guess + (1 - guess) * MIN_LANGUAGE_LEAD)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
