@@ -91,3 +91,19 @@ def sales_period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return filled.select(
         "category", "month", "net", F.sum("net").over(year).alias("net_year_to_date"), F.lag("net", 12).over(by_month).alias("net_same_month_last_year"),
         F.when(F.col("month") >= F.add_months(first, 11), F.sum("net").over(by_month.rowsBetween(-11, 0))).alias("net_last_12_months"))
+
+
+def customer_first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase: how many buy again, and for how much, in each year.
+
+    Lines are first added up per customer and year, so the windows see a few rows of each customer.
+    """
+    lines = build_enriched_lines(Sources(spark, source_dir)).where("sale_time IS NOT NULL AND customer_id IS NOT NULL")
+    yearly = lines.groupBy("customer_id", F.year("sale_time").alias("sale_year")).agg(
+        F.min("sale_time").alias("first_sale"), F.count(F.lit(1)).alias("lines"), F.sum("net").alias("net"))
+    first = F.min("first_sale").over(Window.partitionBy("customer_id"))
+    cohorts = yearly.withColumn("cohort_month", F.trunc(F.to_date(first), "month")).groupBy("cohort_month", "sale_year").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("lines").alias("lines"), F.sum("net").alias("net"))
+    # All customers of a cohort buy in its first year.
+    everyone = F.max(F.when(F.col("sale_year") == F.year("cohort_month"), F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "sale_year", everyone.alias("customers"), "active_customers", "lines", "net")

@@ -244,3 +244,17 @@ def invoice_number_collisions(spark: SparkSession, source_dir: str) -> DataFrame
         F.min(F.when(cur, F.col("sale_time"))).alias("current_first_sale"),
         F.min(F.when(leg, F.col("sale_time"))).alias("legacy_first_sale"))
     return per_invoice.where("current_lines > 0 AND legacy_lines > 0")
+
+
+def legacy_duplicate_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy rows that repeat one sold line, and into how many lines consolidation merges them.
+
+    More than one line means that repeats stay apart, such as a copy stamped a second later.
+    """
+    sold = ["billing_id", "customer_id", "employee_id", "product_id", "region"]
+    merged = _src(spark, source_dir).billing_legacy.groupBy(*sold, "billing_date").agg(
+        F.count(F.lit(1)).alias("n"), *[f("quantity").alias(name) for name, f in (("total", F.sum), ("low", F.min), ("high", F.max))])
+    return merged.groupBy(*sold).agg(
+        F.sum("n").alias("source_rows"), F.count(F.lit(1)).alias("consolidated_lines"), F.sum("total").alias("quantity"),
+        F.min("low").alias("min_quantity"), F.max("high").alias("max_quantity"),
+        F.min("billing_date").alias("first_time"), F.max("billing_date").alias("last_time")).where("source_rows > 1")

@@ -105,3 +105,20 @@ def stock_cover_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
                          F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
                          F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                          cover.alias("cover_months"))
+
+
+def stock_sales_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closing stock beside the units and litres sold, per product and month.
+
+    Months with stock or with sales both appear; each side is added up before they meet, so readings never
+    multiply sales.
+    """
+    from cellarstar.plans.billing import build_priced_lines
+    src = _src(spark, source_dir)
+    sold = (build_priced_lines(src).where("sale_time IS NOT NULL AND product_id IS NOT NULL")
+            .groupBy("product_id", F.trunc(F.to_date("sale_time"), "month").alias("month"))
+            .agg(F.sum("quantity").alias("units_sold"), F.sum("litres").alias("litres_sold")))
+    closing = closing_stock_by_month(spark, source_dir).where("product_id IS NOT NULL AND month IS NOT NULL")
+    return closing.join(sold, ["product_id", "month"], "full_outer").select(
+        "product_id", "month", "closing_quantity", F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce("litres_sold", F.lit(0)).cast("decimal(25,3)").alias("litres_sold"))

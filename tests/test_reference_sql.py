@@ -3,14 +3,14 @@ running that statement over the same raw tables."""
 
 import pytest
 
-from cellarstar.plans import insights, profiles, publish, sales, star, stock
+from cellarstar.plans import insights, profiles, publish, reconciliation, sales, star, stock
 from cellarstar.plans.sql import available, reference_sql
 from cellarstar.streaming import sales as streaming_sales
 from cellarstar.streaming import stock as streaming_stock
 from tests.conftest import duck_rows
 from tests.helpers import assert_same_rows
 
-MODULES = (insights, profiles, sales, star, stock, publish, streaming_sales, streaming_stock)
+MODULES = (insights, profiles, sales, star, stock, publish, reconciliation, streaming_sales, streaming_stock)
 
 
 def job(name):
