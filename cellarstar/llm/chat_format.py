@@ -8,7 +8,8 @@ texts of new assistant turns only, so that every target counts once.
 
 A turn larger than half the budget has a window of its own, which is the only
 kind that can exceed the budget; the system turn comes on top. Tokens are counted as words, numbers and signs
-plus a fixed number for the marks around a turn.
+plus a fixed number for the marks around a turn. Scripts written without blanks count by the letter, and long
+runs of letters or digits by the piece.
 
 Turns read ``<|im_start|>role``, a line end, the text, ``<|im_end|>`` and a line
 end. A backslash escapes control strings inside roles and texts, and itself, so
@@ -27,7 +28,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 BUDGET = 1024
 HISTORY = 256
 MARK_TOKENS = 4
-TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]"
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+TOKEN = rf"[{UNSPACED}]|[\p{{L}}&&[^{UNSPACED}]]{{1,16}}|\p{{N}}{{1,16}}|[^\s\p{{L}}\p{{N}}]"
 
 
 def escape(text: Column) -> Column:

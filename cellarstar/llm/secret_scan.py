@@ -40,8 +40,10 @@ TREES, DEPTH = 20, 5
 # Findings that train the forest at most; more are thinned by hash.
 TRAIN_FINDINGS = 20_000
 
-# Words that names, paths and placeholders are made of.
-DICTIONARY = ("access admin alpha api app auth backup base beta build cache client cloud code common config core data default demo "
+# Words of the documents that the dictionary holds at most, the most frequent first.
+DICTIONARY_WORDS = 1000
+# Words that names, paths and placeholders are made of, whatever the documents say.
+NAME_PARTS = ("access admin alpha api app auth backup base beta build cache client cloud code common config core data default demo "
               "device dummy email event example file group host image index item latest local login main master message model name "
               "null number object order package page password path private profile project public queue report resource sample schema "
               "secret server service session source static status storage string system table temp test token update upload user "
@@ -57,7 +59,18 @@ HARMLESS_NAME = r"(^|[^a-z])(checksum|commit|digest|hash|md5|revision|sha[0-9]*|
 NAMED = r"[\\\"'`]*\s*[:=#]*\s*[\\\"'`]*$"
 
 
-def features(match: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
+def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
+    """The most frequent plain words of four to twenty letters in all texts, and parts of names; longest first.
+
+    A word counts once per document and has to stand in two at least, so a credential in one text never gets in.
+    """
+    said = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(r"(?<!\S)([a-z]{4,20})(?=[.,;:!?]?(?:\s|$))"), 1))).alias("word"))
+    found = said.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(words).collect()
+    return sorted({r["word"] for r in found} | set(NAME_PARTS), key=lambda w: (-len(w), w))
+
+
+def features(match: Column, before: Column, after: Column, path: Column, words: list[str]) -> dict[str, Column]:
     n = F.greatest(F.length(match), F.lit(1))
 
     def share(pattern):
@@ -69,7 +82,7 @@ def features(match: Column, before: Column, after: Column, path: Column) -> dict
         "changes": share(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])"),
         "digits": share("[0-9]"), "capitals": share("[A-Z]"), "signs": share("[^A-Za-z0-9]"),
         "repeats": share(r"(.)(?=\1)"), "vowels": share("(?i)[aeiou]"),
-        "dictionary": 1 - F.length(F.regexp_replace(F.lower(match), "|".join(DICTIONARY), "")) / n,
+        "dictionary": 1 - F.length(F.regexp_replace(F.lower(match), "|".join(words), "")) / n,
         "assigned": before.rlike("[=:][\\s\"']*$").cast("double"),
         "credential_words": around.rlike(CREDENTIAL_WORDS).cast("double"),
         "harmless_words": around.rlike(HARMLESS_WORDS).cast("double"),
@@ -77,9 +90,9 @@ def features(match: Column, before: Column, after: Column, path: Column) -> dict
     }
 
 
-def with_features(found: DataFrame) -> DataFrame:
+def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("match", "before", "after", "path")]
-    made = features(*text)
+    made = features(*text, words)
     return VectorAssembler(inputCols=[f"f_{k}" for k in made], outputCol="features").transform(
         found.withColumns({f"f_{k}": v for k, v in made.items()})).drop(*(f"f_{k}" for k in made))
 
@@ -120,12 +133,13 @@ def find(docs: DataFrame, labelled: DataFrame, path: str = "source", min_score:
     counts = {r[0]: r[1] for r in labelled.groupBy("label").count().collect()}
     found = candidates(docs, path)
     if len(counts) == 2:
+        words = dictionary(docs)
         share = min(1.0, TRAIN_FINDINGS / sum(counts.values()))
         rarer = min(counts, key=counts.get)
         kept = (F.col("label") == rarer) & F.lit(counts[rarer] <= TRAIN_FINDINGS // 2) | (
             F.pmod(F.xxhash64("match"), F.lit(1 << 30)) < share * (1 << 30))
-        forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11).fit(with_features(labelled.where(kept)))
-        found = forest.transform(with_features(found)).withColumn("score", vector_to_array("probability")[1])
+        forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11).fit(with_features(labelled.where(kept), words))
+        found = forest.transform(with_features(found, words)).withColumn("score", vector_to_array("probability")[1])
     else:
         found = found.withColumn("score", F.lit(float(next(iter(counts), 1.0))))
     return found.where(F.col("score") >= min_score).select(

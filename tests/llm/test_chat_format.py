@@ -46,5 +46,12 @@ def test_every_turn_and_target_comes_back_once(spark, budget, history):
             assert r.text.startswith("<|im_start|>system\nBe brief.") and r.n_context >= 1
 
 
+def test_unspaced_scripts_keep_the_budget(spark):
+    # Made-up turns: two characters repeated, without blanks.
+    rows = [(1, t, ("user", "assistant")[t % 2], "\u8a9e\u6587" * 100, "x") for t in range(12)]
+    windows = chat_format.format_windows(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(windows) > 2 and all(r.n_tokens <= 1024 and len(r.text) < 1500 for r in windows)
+
+
 def test_empty_table(spark):
     assert chat_format.read_back(chat_format.format_windows(spark.createDataFrame([], SCHEMA))).count() == 0

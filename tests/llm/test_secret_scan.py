@@ -57,3 +57,12 @@ def test_documents_label_their_own_candidates(spark, scratch):
     got = {r.doc_id for r in secret_scan.document_secrets(spark, scratch).collect()}
     secrets = {i for i in range(500) if i % 5 in (0, 3)}
     assert len(got & secrets) >= 198 and len(got - secrets) <= 5
+
+
+def test_dictionary_comes_from_the_documents(spark):
+    # Made-up texts; the word in capitals, the one with a digit and the one in a single text stay out.
+    texts = ["marble stairs, marble SHOUTING w0rds", "old stairs. marble", "only oncehere", None, "", "stairs marble"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert set(secret_scan.dictionary(docs)) - set(secret_scan.NAME_PARTS) == {"marble", "stairs"}
+    assert set(secret_scan.dictionary(docs, 1)) - set(secret_scan.NAME_PARTS) == {"marble"}
+    assert secret_scan.dictionary(docs.limit(0)) == sorted(secret_scan.NAME_PARTS, key=lambda w: (-len(w), w))
