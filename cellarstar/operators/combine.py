@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,21 +27,29 @@ def union_distinct_tagged(sources: Mapping[str, DataFrame], tag: str) -> DataFra
     return union_all_tagged(sources, tag).distinct()
 
 
-def exact_sum(amount: str, decimal_scale: int | None = None):
+def exact_sum(amount: Column | str, decimal_scale: int | None = None) -> Column:
     """Sum of a double column, as decimals when ``decimal_scale`` is given."""
     if decimal_scale is None:
         return F.sum(amount)
-    return F.sum(F.col(amount).cast(f"decimal(38,{decimal_scale})")).cast("double")
+    value = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(value.cast(f"decimal(38,{decimal_scale})")).cast("double")
 
 
-def join_header_detail(header: DataFrame, detail: DataFrame, key: str) -> DataFrame:
+def join_header_detail(header: DataFrame, detail: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Inner equi-join of lines to their header: headers without lines and
     lines without a header drop out; repeated lines stay repeated.
 
     Both sides grow with the data, so the join is a sort-merge join by
     hint: Spark never broadcasts either side on a file-size estimate, and
     AQE can still split a skewed invoice number.
+
+    AQE merges shuffle partitions by their compressed bytes. Narrow lines
+    compress so well that one task may then sort many millions of them.
+    With ``partitions`` there are at least so many and none are merged, so
+    callers who know the row count can bound the rows and memory of a task.
     """
+    if partitions:
+        header, detail = header.repartition(partitions, key), detail.repartition(partitions, key)
     return detail.join(header.hint("merge"), on=key, how="inner")
 
 
@@ -56,7 +64,7 @@ def consolidate(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     return df.groupBy(*keys).agg(*aggs)
 
 
-def group_total(df: DataFrame, keys: Sequence[str], amount: str, total: str,
+def group_total(df: DataFrame, keys: Sequence[str], amount: Column | str, total: str,
                 decimal_scale: int | None = None) -> DataFrame:
     """Repeat the group's sum of ``amount`` (NULLs skipped) on every row.
 

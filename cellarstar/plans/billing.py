@@ -46,10 +46,15 @@ LINE_COLUMNS = ["billing_id", "sale_time", "customer_id", "employee_id", "produc
                 "quantity", "region", "source_system"]
 
 
+# Current-system lines that one task sorts to join them to their headers.
+DETAIL_ROWS_PER_TASK = 500_000
+
+
 # ---------------------------------------------------------------- unify
 
 def build_header_detail_lines(src: Sources) -> DataFrame:
-    joined = join_header_detail(src.billing, src.billing_detail, "billing_id")
+    tasks = src.rows("billing_detail") // DETAIL_ROWS_PER_TASK
+    joined = join_header_detail(src.billing, src.billing_detail, "billing_id", tasks + 1 if tasks else None)
     return joined.select("billing_id", "billing_date", "customer_id", "employee_id", "region",
                          "branch_id", "product_id", "quantity")
 
@@ -75,6 +80,18 @@ def build_unified_lines(src: Sources) -> DataFrame:
     return src.memo("unified_lines", build)
 
 
+def build_line_origins(src: Sources) -> DataFrame:
+    """billing_id, sale_time and source_system of the unified lines, repeated legacy rows not merged.
+
+    Merging rows changes none of these values, so questions about which of
+    them occur are answered without it.
+    """
+    def origins(df: DataFrame, label: str) -> DataFrame:
+        return df.select("billing_id", F.col("billing_date").alias("sale_time"), F.lit(label).alias("source_system"))
+    return origins(build_header_detail_lines(src), CURRENT_SYSTEM).unionByName(
+        origins(src.billing_legacy.where(F.col("product_id").isNotNull()), LEGACY_SYSTEM))
+
+
 # ---------------------------------------------------------------- prices
 
 def build_price_intervals(src: Sources) -> DataFrame:
@@ -132,6 +149,11 @@ def line_amounts(df: DataFrame) -> DataFrame:
                           .cast("decimal(15,3)")))
 
 
+def net_amount() -> Column:
+    """Gross less the invoice's discount."""
+    return F.col("gross") * (F.lit(1.0) - F.col("discount_rate"))
+
+
 def build_priced_lines(src: Sources, key_col: str | None = None,
                        versions: DataFrame | None = None,
                        lines: DataFrame | None = None) -> DataFrame:
@@ -309,14 +331,18 @@ def enrich_lines(src: Sources, priced: DataFrame, customers: DataFrame,
     header-detail join and the legacy consolidation run once instead of
     once per branch, and the totals pass reads only two columns.
     Without it the plan stays lazy, which suits a few lines (those of one
-    invoice) that were selected before.
+    invoice) that were selected before, and lines that are stored already.
+    Gross and litres follow from other columns, so they are neither written
+    nor shuffled, but computed again where they are needed.
     """
+    priced = priced.drop("gross", "litres")
     if materialize:
         priced = materialize_table(priced, "priced_lines")
-    with_total = build_invoice_lines(src, priced)
+    with_total = line_amounts(group_total(priced, ["billing_id"], F.col("quantity") * F.col("unit_price"), "invoice_gross",
+                                          decimal_scale=INVOICE_TOTAL_SCALE))
     with_ages = attach_ages(with_total, customers, employees, *people_bounds(src))
     discounted = attach_discount(with_ages, src)
-    return discounted.withColumn("net", F.col("gross") * (F.lit(1.0) - F.col("discount_rate")))
+    return discounted.withColumn("net", net_amount())
 
 
 def build_enriched_lines(src: Sources, lines: DataFrame | None = None) -> DataFrame:

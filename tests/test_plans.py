@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cellarstar.operators.temporal import interval_join, validity_intervals
-from cellarstar.plans.billing import build_enriched_lines, build_unified_lines
+from cellarstar.plans import billing
+from cellarstar.plans.billing import build_enriched_lines, build_header_detail_lines, build_unified_lines
 from cellarstar.plans.warehouse import build_star
 from cellarstar.sources.raw import Sources
+from tests.worked_example import write_sources
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin")
@@ -92,3 +94,13 @@ def test_interval_join_matches_brute_force(spark, history, facts):
             older = [v for s, v in versions if s <= t]
             want = older[-1] if older else None
         assert got[i] == want, (strategy, k, t, versions)
+
+
+def test_large_header_joins_bound_the_rows_of_a_task(spark, scratch, monkeypatch):
+    src = Sources(spark, write_sources(spark, scratch + "/src"))
+    lines = src.rows("billing_detail")
+    few = build_header_detail_lines(src)
+    monkeypatch.setattr(billing, "DETAIL_ROWS_PER_TASK", 1)
+    many = build_header_detail_lines(src)
+    assert few.rdd.getNumPartitions() == 1 and many.rdd.getNumPartitions() > lines
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
