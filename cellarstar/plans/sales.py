@@ -14,7 +14,7 @@ from cellarstar.operators.quality import orphan_audit, reconcile_keys
 from cellarstar.operators.temporal import interval_join
 from cellarstar.plans.billing import (
     CURRENT_SYSTEM, LEGACY_SYSTEM, build_enriched_lines, build_header_detail_lines,
-    build_invoice_discounts, build_invoice_totals, build_legacy_consolidation,
+    build_invoice_discounts, build_invoice_totals, build_legacy_consolidation, build_line_origins,
     build_price_intervals, build_priced_lines, build_sale_ages, build_unified_lines,
 )
 from cellarstar.plans.masters import build_customer_master
@@ -153,9 +153,9 @@ TRACE_INVOICE_KEY = "spark.cellarstar.traceInvoice"
 def default_trace_invoice(src: Sources) -> int | None:
     """An invoice number worth tracing: the smallest one used by both systems,
     else the smallest one with lines (one scalar from a distributed aggregate)."""
-    lines = build_unified_lines(src)
-    both = (lines.groupBy("billing_id").agg(F.count_distinct("source_system").alias("n"))
-                 .where("n = 2 AND billing_id IS NOT NULL").agg(F.min("billing_id")).first()[0])
+    lines = build_line_origins(src)
+    both = (lines.groupBy("billing_id").agg(F.min("source_system").alias("a"), F.max("source_system").alias("b"))
+                 .where("a <> b AND billing_id IS NOT NULL").agg(F.min("billing_id")).first()[0])
     if both is not None:
         return both
     return lines.agg(F.min("billing_id")).first()[0]

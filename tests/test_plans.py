@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cellarstar.operators.temporal import interval_join, validity_intervals
-from cellarstar.plans import billing
+from cellarstar.plans import billing, sales
 from cellarstar.plans.billing import build_enriched_lines, build_header_detail_lines, build_unified_lines
 from cellarstar.plans.warehouse import build_star
 from cellarstar.sources.raw import Sources
@@ -104,3 +104,13 @@ def test_large_header_joins_bound_the_rows_of_a_task(spark, scratch, monkeypatch
     many = build_header_detail_lines(src)
     assert few.rdd.getNumPartitions() == 1 and many.rdd.getNumPartitions() > lines
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def test_finding_an_invoice_to_trace_reads_no_more_than_numbers(spark, scratch, monkeypatch):
+    src = Sources(spark, write_sources(spark, scratch + "/src"))
+    systems = {}
+    for r in billing.build_unified_lines(src).collect():
+        systems.setdefault(r.billing_id, set()).add(r.source_system)
+    both = [n for n, s in systems.items() if n is not None and len(s) == 2]
+    monkeypatch.setattr(billing, "consolidate", None)  # legacy rows need not be merged for this
+    assert sales.default_trace_invoice(Sources(spark, src.folder)) == min(both or [n for n in systems if n is not None])
