@@ -152,18 +152,13 @@ def check_constraints(tables: Mapping[str, DataFrame], primary: Mapping[str, str
     for table, df in tables.items():
         checks = [("primary_key", primary[table], None)] if table in primary else []
         checks += [("foreign_key", col, f"{ref}.{ref_col}") for t, col, ref, ref_col in foreign if t == table]
-        if not checks:
-            continue
-        # One scan and one aggregate per table: a grouping set for each checked column.
-        columns = list(dict.fromkeys(col for _, col, _ in checks))
-        counted = df.groupingSets([[c] for c in columns], *columns).agg(F.grouping_id(*columns).alias("_set"), F.count(F.lit(1)).alias("rows"))
-        sets = {c: (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - i)) for i, c in enumerate(columns)}
-        found = [F.when(F.col("_set") == sets[col], F.struct(
-            F.lit(kind).alias("check_kind"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-            F.lit(ref).cast("string").alias("_ref"), F.col(col).cast("string").alias("value"))) for kind, col, ref in checks]
-        used.append(counted.select(F.explode(F.array_compact(F.array(*found))).alias("c"), "rows").select("c.*", "rows")
-                    .where(F.when(F.col("check_kind") == "primary_key", (F.col("rows") > 1) | F.col("value").isNull())
-                           .otherwise(F.col("value").isNotNull())))
+        # Each column is counted by itself: columnar tables read it alone, and no row is copied once per column.
+        for kind, col, ref in checks:
+            counted = df.groupBy(F.col(col).alias("_key")).agg(F.count(F.lit(1)).alias("rows"))
+            suspect = (F.col("rows") > 1) | F.col("_key").isNull() if kind == "primary_key" else F.col("_key").isNotNull()
+            used.append(counted.where(suspect).select(
+                F.lit(kind).alias("check_kind"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                F.lit(ref).cast("string").alias("_ref"), F.col("_key").cast("string").alias("value"), "rows"))
     for ref, ref_col in dict.fromkeys((r, c) for _, _, r, c in foreign):
         referenced.append(tables[ref].select(F.lit(f"{ref}.{ref_col}").alias("_ref"), F.col(ref_col).cast("string").alias("value")).distinct())
     report = reduce(DataFrame.unionByName, used)

@@ -375,3 +375,12 @@ def test_rows_below_counts_strictly_smaller_values(spark):
     got = rows_below(spark.createDataFrame(rows, "i int, a int, b double"), ["a", "b"]).collect()
     assert sorted((r.i, r.a_below, r.b_below) for r in got) == [
         (i, sum(x[1] < a for x in rows), sum(x[2] < b for x in rows)) for i, a, b in rows]
+
+
+def test_key_checks_do_not_copy_rows_for_every_column(spark):
+    fact = spark.createDataFrame([(1, 1, 5), (2, 1, None), (2, 9, 6)], "k int, a int, b int")
+    dim = spark.createDataFrame([(1,), (5,)], "k int")
+    report = check_constraints({"fact": fact, "dim": dim}, {"fact": "k", "dim": "k"}, [("fact", "a", "dim", "k"), ("fact", "b", "dim", "k")])
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("foreign_key", "fact", "a", "9", 1), ("foreign_key", "fact", "b", "6", 1), ("primary_key", "fact", "k", "2", 2)]
