@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.functions.dates import UNKNOWN_DATE
-from cellarstar.plans.billing import INVOICE_TOTAL_SCALE, build_enriched_lines, build_unified_lines
+from cellarstar.plans.billing import INVOICE_TOTAL_SCALE, build_enriched_lines, build_line_origins, build_unified_lines
 from cellarstar.plans.publish import INVOICE, same, source_invoices
 from cellarstar.session import materialize
 from cellarstar.sources.raw import Sources
@@ -45,7 +45,7 @@ def latest(versions: DataFrame) -> DataFrame:
 
 
 def invoices_of(lines: DataFrame) -> DataFrame:
-    """The invoices that unified lines belong to."""
+    """The invoices that lines belong to."""
     day = F.coalesce(F.to_date("sale_time"), F.lit(UNKNOWN_DATE).cast("date"))
     return lines.select("source_system", F.col("billing_id").alias("invoice_id"), day.alias("date_key")).distinct()
 
@@ -53,7 +53,7 @@ def invoices_of(lines: DataFrame) -> DataFrame:
 def report_months(src: Sources, reports: ReleasedTables) -> DataFrame:
     """Store the totals of all months anew, as version 1, replacing earlier ones. Returns them."""
     reports.write("monthly_sales", by_month(build_enriched_lines(src)).withColumn("version", F.lit(1)))
-    reports.write("reported_invoices", invoices_of(build_unified_lines(src)))
+    reports.write("reported_invoices", invoices_of(build_line_origins(src)))
     reports.publish(replace=list(REPORT_DDL))
     return reports.table("monthly_sales")
 

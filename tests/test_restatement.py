@@ -31,3 +31,12 @@ def test_late_invoices_restate_their_months_once(spark, scratch):
     assert {m for m, r in report.items() if r.restated} == {dt.date(2001, 2, 1), None}
     whole = restatement.by_month(build_enriched_lines(more)).collect()
     assert {m: r.lines_after for m, r in report.items()} == {r.month: r.lines for r in whole}
+
+
+def test_reported_invoices_need_no_merged_lines(spark, scratch, monkeypatch):
+    src = Sources(spark, write_sources(spark, scratch + "/src"))
+    expected = restatement.invoices_of(restatement.build_unified_lines(src)).collect()
+    monkeypatch.setattr(restatement, "build_unified_lines", None)
+    reports = restatement.report_tables(spark, scratch + "/reports", "reported_numbers")
+    restatement.report_months(src, reports)
+    assert sorted(map(str, reports.table("reported_invoices").collect())) == sorted(map(str, expected))
