@@ -22,8 +22,8 @@ from cellarstar.operators.keys import assign_keys
 from cellarstar.operators.lookup import first_per_key, lookup_join
 from cellarstar.operators.temporal import interval_join
 from cellarstar.plans.billing import (
-    build_priced_lines, build_unified_lines, customer_pick, employee_pick, enrich_lines,
-    version_intervals,
+    build_line_origins, build_priced_lines, customer_pick, employee_pick, enrich_lines,
+    net_amount, version_intervals,
 )
 from cellarstar.plans.masters import (
     age_band_frame, build_customer_master, build_employee_master, build_geography_rows,
@@ -181,7 +181,7 @@ def stock_rows(src: Sources) -> DataFrame:
 
 def fact_years(src: Sources) -> DataFrame:
     """Distinct years with a dated sale line or stock reading."""
-    return dated_years(build_unified_lines(src).select(F.to_date("sale_time").alias("date_key")), stock_rows(src))
+    return dated_years(build_line_origins(src).select(F.to_date("sale_time").alias("date_key")), stock_rows(src))
 
 
 def dated_years(*facts: DataFrame) -> DataFrame:
@@ -236,10 +236,20 @@ def build_fact_sales_rows(src: Sources, dim_customer: DataFrame, dim_employee: D
 
     ``lines`` builds the rows of those lines only; they must hold whole invoices.
     """
+    return fact_sales_columns(build_keyed_lines(src, dim_customer, dim_employee, dim_product, lines))
+
+
+def build_keyed_lines(src: Sources, dim_customer: DataFrame, dim_employee: DataFrame, dim_product: DataFrame,
+                      lines: DataFrame | None = None, materialize: bool = True) -> DataFrame:
+    """Enriched lines that also carry the keys of their customer, employee and product version."""
     priced = build_priced_lines(src, "product_key", dim_versions(dim_product), lines)
-    enriched = enrich_lines(src, priced, customer_keys(dim_customer), employee_keys(dim_employee))
+    return enrich_lines(src, priced, customer_keys(dim_customer), employee_keys(dim_employee), materialize)
+
+
+def fact_sales_columns(keyed: DataFrame) -> DataFrame:
+    """Keyed lines in the columns of the sales fact, with its defaults."""
     zero = F.lit(0)
-    return enriched.select(
+    return keyed.select(
         F.col("billing_id").alias("invoice_id"),
         F.coalesce("employee_key", F.lit(UNKNOWN_KEY)).cast("bigint").alias("employee_key"),
         F.col("age_band_id").alias("age_band_key"),
@@ -254,8 +264,15 @@ def build_fact_sales_rows(src: Sources, dim_customer: DataFrame, dim_employee: D
 
 
 def key_fact_sales(rows: DataFrame, known_rows: int | None = None) -> DataFrame:
-    return assign_keys(rows, rows.columns, "sale_key", 1, known_rows=known_rows).select(
-        *star_columns("fact_sales"))
+    """Number the rows in the order of all their columns.
+
+    Gross and net follow from columns that come before them in that order.
+    They decide nothing, so they are left out and computed again afterwards.
+    """
+    kept = [c for c in rows.columns if c not in ("gross", "net")]
+    keyed = assign_keys(rows.select(*kept), kept, "sale_key", 1, known_rows=known_rows)
+    gross = F.col("quantity") * F.col("unit_price")
+    return keyed.withColumn("gross", gross).withColumn("net", net_amount()).select(*star_columns("fact_sales"))
 
 
 def build_fact_stock(src: Sources, dim_product: DataFrame) -> DataFrame:

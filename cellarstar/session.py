@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 BROADCAST_ROWS_KEY = "spark.cellarstar.broadcastMaxRows"
 SINGLE_TASK_ROWS_KEY = "spark.cellarstar.singleTaskKeyRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Codec of the Parquet tables written here; it takes clearly less space than Spark's default.
+COMPRESSION = "zstd"
 DEFAULT_SINGLE_TASK_ROWS = 500_000
 
 
@@ -106,7 +108,7 @@ def materialize(df, label: str):
     """
     spark = df.sparkSession
     path = path_join(checkpoint_root(spark), "cellarstar-materialized", new_run_id(), label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return spark.read.parquet(path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarstar.session import new_run_id, path_join, warehouse_root
+from cellarstar.session import COMPRESSION, new_run_id, path_join, warehouse_root
 
 RELEASE_DDL = "release bigint, segments map<string, array<string>>"
 
@@ -50,7 +50,7 @@ class ReleasedTables:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write this load's segment of ``name``; readers see it once a release names it."""
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields]
-        df.select(*columns).write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path(name))
+        df.select(*columns).write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path(name), compression=COMPRESSION)
         return self.token
 
     def read(self, name: str, segments: Sequence[str]) -> DataFrame:

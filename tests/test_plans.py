@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cellarstar.operators.keys import assign_keys
 from cellarstar.operators.temporal import interval_join, validity_intervals
-from cellarstar.plans import billing, sales
+from cellarstar.plans import billing, sales, warehouse
 from cellarstar.plans.billing import build_enriched_lines, build_header_detail_lines, build_unified_lines
 from cellarstar.plans.warehouse import build_star
 from cellarstar.sources.raw import Sources
@@ -114,3 +115,19 @@ def test_finding_an_invoice_to_trace_reads_no_more_than_numbers(spark, scratch,
     both = [n for n, s in systems.items() if n is not None and len(s) == 2]
     monkeypatch.setattr(billing, "consolidate", None)  # legacy rows need not be merged for this
     assert sales.default_trace_invoice(Sources(spark, src.folder)) == min(both or [n for n in systems if n is not None])
+
+
+def test_amounts_are_not_sorted_with_the_sales_fact(spark, scratch, monkeypatch):
+    src = Sources(spark, write_sources(spark, scratch + "/src"))
+    rows = warehouse.build_star(src).fact_sales_rows
+    sorted_columns = []
+
+    def watched(df, *args, **kwargs):
+        sorted_columns.extend(df.columns)
+        return assign_keys(df, *args, **kwargs)
+
+    monkeypatch.setattr(warehouse, "assign_keys", watched)
+    keyed = warehouse.key_fact_sales(rows)
+    assert "quantity" in sorted_columns and not {"gross", "net"} & set(sorted_columns)
+    whole = assign_keys(rows, rows.columns, "sale_key").select(*keyed.columns)
+    assert sorted(map(str, keyed.collect())) == sorted(map(str, whole.collect()))
