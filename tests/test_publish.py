@@ -3,10 +3,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cellarstar.plans import publish
+from cellarstar.plans import billing, publish
+from cellarstar.plans.billing import build_enriched_lines
 from cellarstar.plans.sales import invoice_trace
 from cellarstar.plans.star import integrity_report
-from cellarstar.plans.warehouse import STAR_TABLES
+from cellarstar.plans.warehouse import STAR_TABLES, build_star
 from cellarstar.sources.raw import RAW_TABLES, Sources
 from cellarstar.sources.releases import ReleasedTables
 from cellarstar.sources.sinks import TableStore
@@ -133,3 +134,13 @@ def test_invoice_filter_reaches_every_billing_scan(spark, scratch):
     traced = invoice_trace(spark, write_sources(spark, scratch + "/src"), 1)
     scans = [s for s in traced._jdf.queryExecution().executedPlan().toString().split("FileScan")[1:] if "billing_id" in s.split("Batched")[0]]
     assert scans and all("EqualTo(billing_id,1)" in s for s in scans)
+
+
+def test_layers_are_built_from_the_stored_layer_before(spark, scratch, monkeypatch):
+    folder = write_sources(spark, scratch + "/src")
+    star, lines = build_star(Sources(spark, folder)), build_enriched_lines(Sources(spark, folder))
+    expected = {name: (df.columns, sorted(map(str, df.collect()))) for name, df in (star.tables() | {"sales_lines_enriched": lines}).items()}
+    monkeypatch.setattr(billing, "materialize_table", None)  # no further copy of the lines
+    store = TableStore(spark, root=scratch + "/views", database="publish_layers")
+    publish.publish_views(Sources(spark, folder), store)
+    assert {name: (store.table(name).columns, sorted(map(str, store.table(name).collect()))) for name in expected} == expected
