@@ -2,9 +2,9 @@
 
 How a rule or band table is applied depends on its size:
 
-* a short one becomes part of the expression: a literal, sorted
-  ``array<struct>`` (rules) or a ``CASE`` chain (bands) evaluated per row in
-  generated code, without a join;
+* a short one becomes part of the expression, without a join: a ``CASE``
+  chain in generated code or, for more than a few rules, a literal, sorted
+  ``array<struct>`` that is filtered per row;
 * one that may be broadcast is searched: the tasks get its bounds as sorted
   arrays, find each row's rule or band by binary search, and join the
   attributes by its number;
@@ -30,6 +30,8 @@ from cellarstar.session import broadcast_limit, materialize
 
 # Longer tables would make the generated code too large.
 RULE_LITERAL_LIMIT = 200
+# Up to so many rules are a CASE chain, which is compiled; filtering an array is not and takes several times as long.
+RULE_CASE_LIMIT = 32
 
 # The searches run inside tasks; by value, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,22 +54,17 @@ def literal_rows(df: DataFrame, limit: int = RULE_LITERAL_LIMIT) -> list:
     return rows
 
 
-def rules_literal(rules: DataFrame, order: Sequence[Column]) -> Column | None:
-    """The rule table as a literal ``array<struct>`` in ``order``.
+def rule_structs(rules: DataFrame, order: Sequence[Column]) -> list[Column] | None:
+    """The rule table as literal structs in ``order``.
 
     Returns None when the table exceeds the literal limit.
     """
-    sorted_rules = rules.orderBy(*order)
     try:
-        rows = literal_rows(sorted_rules)
+        rows = literal_rows(rules.orderBy(*order))
     except OverflowError:
         return None
     fields = [(f.name, f.dataType.simpleString()) for f in rules.schema.fields]
-    structs = [F.struct(*[_literal(r[name], t).alias(name) for name, t in fields]) for r in rows]
-    if not structs:
-        empty = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in fields])
-        return F.filter(F.array(empty), lambda _: F.lit(False))
-    return F.array(*structs)
+    return [F.struct(*[_literal(r[name], t).alias(name) for name, t in fields]) for r in rows]
 
 
 def best_rule(rules: DataFrame, order: Sequence[Column], predicate) -> Column | None:
@@ -76,10 +73,17 @@ def best_rule(rules: DataFrame, order: Sequence[Column], predicate) -> Column |
     ``predicate`` maps a rule struct Column to a boolean Column; it may use
     the current row's columns. NULL when no rule qualifies.
     """
-    arr = rules_literal(rules, order)
-    if arr is None:
+    structs = rule_structs(rules, order)
+    if structs is None:
         return None
-    return F.try_element_at(F.filter(arr, predicate), F.lit(1))
+    if not structs:
+        return F.lit(None).cast(rules.schema)
+    if len(structs) > RULE_CASE_LIMIT:
+        return F.try_element_at(F.filter(F.array(*structs), predicate), F.lit(1))
+    case = F.when(predicate(structs[0]), structs[0])
+    for rule in structs[1:]:
+        case = case.when(predicate(rule), rule)
+    return case
 
 
 class RuleSteps:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.functions.dates import UNKNOWN_DATE
-from cellarstar.operators.keys import assign_keys
 from cellarstar.plans.billing import (
     CURRENT_SYSTEM, ENRICHED_COLUMNS, LEGACY_SYSTEM, build_price_intervals, build_unified_lines,
 )
@@ -24,7 +23,8 @@ from cellarstar.plans.star import integrity_report
 from cellarstar.plans.warehouse import (
     STAR_BOUND_TABLES, STAR_DDL, STAR_TABLES, build_dim_age_band, build_dim_calendar, build_dim_customer,
     build_dim_employee, build_dim_geography, build_dim_product, build_fact_sales_rows,
-    build_fact_stock, build_keyed_lines, dated_years, fact_sales_columns, key_fact_sales,
+    build_fact_stock, build_keyed_lines, dated_years, fact_sales_columns, key_fact_sales, sale_day,
+    store_priced_lines,
 )
 from cellarstar.session import materialize
 from cellarstar.sources.raw import RAW_TABLES, Sources
@@ -111,8 +111,9 @@ def rebuild_warehouse(src: Sources, warehouse: ReleasedTables) -> DataFrame:
     for name, df in dims.items():
         warehouse.write(name, df)
     warehouse.write("dim_customer", build_dim_customer(src, geography=warehouse.written("dim_geography")))
-    rows = build_fact_sales_rows(src, *(warehouse.written(d) for d in ("dim_customer", "dim_employee", "dim_product")))
-    warehouse.write("fact_sales", key_fact_sales(rows, src.rows("billing_detail", "billing_legacy")))
+    priced = store_priced_lines(src, warehouse.written("dim_product"))
+    rows = build_fact_sales_rows(src, *(warehouse.written(d) for d in ("dim_customer", "dim_employee", "dim_product")), priced)
+    warehouse.write("fact_sales", key_fact_sales(rows, src.rows("billing_detail", "billing_legacy"), priced))
     warehouse.write("fact_stock", build_fact_stock(src, warehouse.written("dim_product")))
     years = dated_years(warehouse.written("fact_sales"), warehouse.written("fact_stock"))
     warehouse.write("dim_calendar", build_dim_calendar(src, years=years))
@@ -162,7 +163,7 @@ def publish_views(src: Sources, store: TableStore) -> DataFrame:
     lines = publish("sales_lines", build_unified_lines(src))
     keyed = build_keyed_lines(src, customers, employees, products, lines, materialize=False)
     keyed = publish("sales_lines_enriched", keyed.select(*ENRICHED_COLUMNS, "customer_key", "employee_key", "product_key"), ENRICHED_COLUMNS)
-    sales = publish("fact_sales", key_fact_sales(fact_sales_columns(keyed), src.rows("billing_detail", "billing_legacy")))
+    sales = publish("fact_sales", key_fact_sales(fact_sales_columns(keyed), src.rows("billing_detail", "billing_legacy"), keyed))
     stock = publish("fact_stock", build_fact_stock(src, products))
     publish("dim_calendar", build_dim_calendar(src, years=dated_years(sales, stock)))
     return row_counts({name: store.table(name) for name in names}, "view_name", "row_count")
@@ -226,13 +227,11 @@ def append_new_sales(src: Sources, warehouse: ReleasedTables) -> DataFrame:
     unseen = candidates.join(known, same(candidates, known, INVOICE), "left_anti").select(*INVOICE)
     new = materialize(unseen.unionByName(waiting).distinct(), "new-invoices")
 
-    lines, numbers = build_unified_lines(src), new.select("invoice_id").distinct()
     published = warehouse.tables()
-    rows = build_fact_sales_rows(
-        src, published["dim_customer"], published["dim_employee"], published["dim_product"],
-        lines.join(numbers, lines["billing_id"].eqNullSafe(numbers["invoice_id"]), "left_semi"))
-    rows = rows.join(new, same(rows, new, INVOICE), "left_semi")
-    warehouse.write("fact_sales", assign_keys(rows, rows.columns, "sale_key", last_key + 1))
+    priced = store_priced_lines(src, published["dim_product"], lines_of_numbers(build_unified_lines(src), new))
+    rows = build_fact_sales_rows(src, published["dim_customer"], published["dim_employee"], published["dim_product"], priced, "is_new")
+    added_lines = priced.where("is_new")
+    warehouse.write("fact_sales", key_fact_sales(rows, added_lines.count(), added_lines, last_key + 1))
     added = warehouse.written("fact_sales")
     calendar = build_dim_calendar(src, years=dated_years(added))
     warehouse.write("dim_calendar", calendar.join(published["dim_calendar"], "date_key", "left_anti"))
@@ -247,6 +246,14 @@ def append_new_sales(src: Sources, warehouse: ReleasedTables) -> DataFrame:
     return added
 
 
+def lines_of_numbers(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """All lines that share a number with ``invoices``; ``is_new`` tells those that belong to one of them."""
+    of_number = invoices.groupBy("invoice_id").agg(F.collect_set(F.struct("source_system", "date_key")).alias("_invoices"))
+    found = lines.join(of_number, lines["billing_id"].eqNullSafe(of_number["invoice_id"]))
+    invoice = F.struct("source_system", sale_day().alias("date_key"))
+    return found.withColumn("is_new", F.array_contains("_invoices", invoice)).drop("invoice_id", "_invoices")
+
+
 def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Equality of ``columns``, with NULL equal to NULL."""
     return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarstar.functions.dates import UNKNOWN_DATE, date_prefix
@@ -29,6 +29,7 @@ from cellarstar.plans.masters import (
     age_band_frame, build_customer_master, build_employee_master, build_geography_rows,
     build_product_versions,
 )
+from cellarstar.session import materialize
 from cellarstar.sources.raw import Sources
 
 # Raw tables whose row counts bound the star's lookups and key numbering.
@@ -231,12 +232,30 @@ def employee_keys(dim_employee: DataFrame) -> DataFrame:
 
 
 def build_fact_sales_rows(src: Sources, dim_customer: DataFrame, dim_employee: DataFrame,
-                          dim_product: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+                          dim_product: DataFrame, priced: DataFrame | None = None, which: str = "true") -> DataFrame:
     """Every unified line with surrogate keys and defaults; no sale_key yet.
 
-    ``lines`` builds the rows of those lines only; they must hold whole invoices.
+    ``priced`` builds the rows of those stored lines (see :func:`store_priced_lines`) instead. They must hold
+    whole invoices, of which only the lines that meet the condition ``which`` are returned.
     """
-    return fact_sales_columns(build_keyed_lines(src, dim_customer, dim_employee, dim_product, lines))
+    if priced is None:
+        return fact_sales_columns(build_keyed_lines(src, dim_customer, dim_employee, dim_product))
+    keyed = enrich_lines(src, priced, customer_keys(dim_customer), employee_keys(dim_employee), materialize=False)
+    return fact_sales_columns(keyed.where(which))
+
+
+def store_priced_lines(src: Sources, dim_product: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """All unified lines, or only ``lines``, priced with their product keys and written once.
+
+    The sales fact reads them for its rows, for the invoice totals and to lay out its keys.
+    """
+    priced = build_priced_lines(src, "product_key", dim_versions(dim_product), lines)
+    return materialize(priced.drop("gross", "litres"), "priced_lines")
+
+
+def sale_day() -> Column:
+    """The day of a line's sale; undated lines have the unknown day."""
+    return F.coalesce(F.to_date("sale_time"), F.lit(UNKNOWN_DATE).cast("date"))
 
 
 def build_keyed_lines(src: Sources, dim_customer: DataFrame, dim_employee: DataFrame, dim_product: DataFrame,
@@ -255,7 +274,7 @@ def fact_sales_columns(keyed: DataFrame) -> DataFrame:
         F.col("age_band_id").alias("age_band_key"),
         F.coalesce("customer_key", F.lit(UNKNOWN_KEY)).cast("bigint").alias("customer_key"),
         F.col("product_key").cast("bigint").alias("product_key"),
-        F.coalesce(F.to_date("sale_time"), F.lit(UNKNOWN_DATE).cast("date")).alias("date_key"),
+        sale_day().alias("date_key"),
         "region", "source_system",
         F.coalesce("customer_age", zero).alias("customer_age"),
         F.coalesce("employee_age", zero).alias("employee_age"),
@@ -263,14 +282,18 @@ def fact_sales_columns(keyed: DataFrame) -> DataFrame:
         "litres", "unit_price", "quantity", "gross", "discount_rate", "net")
 
 
-def key_fact_sales(rows: DataFrame, known_rows: int | None = None) -> DataFrame:
+def key_fact_sales(rows: DataFrame, known_rows: int | None = None, lines: DataFrame | None = None, start: int = 1) -> DataFrame:
     """Number the rows in the order of all their columns.
 
+    ``lines`` are the stored lines that the rows come from, one each. They tell the invoice numbers without
+    building the rows.
+
     Gross and net follow from columns that come before them in that order.
     They decide nothing, so they are left out and computed again afterwards.
     """
     kept = [c for c in rows.columns if c not in ("gross", "net")]
-    keyed = assign_keys(rows.select(*kept), kept, "sale_key", 1, known_rows=known_rows)
+    keyed = assign_keys(rows.select(*kept), kept, "sale_key", start, known_rows=known_rows,
+                        leading=None if lines is None else lines.select(F.col("billing_id").alias("invoice_id")))
     gross = F.col("quantity") * F.col("unit_price")
     return keyed.withColumn("gross", gross).withColumn("net", net_amount()).select(*star_columns("fact_sales"))
 

@@ -15,6 +15,7 @@ from cellarstar.operators.quality import (
 from cellarstar.operators.ranks import rows_below
 from cellarstar.operators.rules import band_case, band_join, best_rule, best_rule_bucketed, best_rule_searched
 from cellarstar.operators.temporal import interval_join, validity_intervals
+from cellarstar.session import materialize
 
 T = dt.datetime
 
@@ -105,6 +106,24 @@ def test_assign_keys_range_on_sampled_bounds(spark):
     assert ordered.where("prev_a > a OR (prev_a = a AND prev_b > b)").count() == 0
 
 
+def test_assign_keys_in_ranges_of_a_stored_column(spark, scratch, monkeypatch):
+    """Rows are neither sampled nor written in between; a value too frequent for one range is numbered the general way."""
+    from cellarstar.operators import keys
+    written = []
+    monkeypatch.setattr(keys, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    monkeypatch.setattr(keys, "single_task_limit", lambda _: 1000)
+    a = F.when(F.col("id") % 50 != 0, F.hash("id").cast("long") * 1_000_003)
+    even = spark.range(5000).select(a.alias("a"), (F.col("id") % 13).alias("b"))
+    hot = spark.range(5000).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(7).alias("a"), (F.col("id") % 13).alias("b"))
+    for name, df, copies in (("even", even, 0), ("hot", hot, 1)):
+        df.write.parquet(f"{scratch}/{name}")
+        stored = spark.read.parquet(f"{scratch}/{name}")
+        got = assign_keys(stored, ["a", "b"], "key", 4, method="range", partitions=7, leading=stored.select("a"))
+        expected = assign_keys(stored, ["a", "b"], "key", 4, method="window")
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+        assert len(written) == copies
+
+
 def test_assign_keys_dense_and_partition_independent(spark):
     rnd = random.Random(5)
     data = [(rnd.choice(["a", "b", None]), rnd.randint(0, 30)) for _ in range(300)]
@@ -146,6 +165,20 @@ def rules_frame(spark):
                                         "pct smallint")
 
 
+def test_few_rules_are_compiled(spark, monkeypatch):
+    """A short list becomes a CASE chain, with the same choice as filtering an array."""
+    from cellarstar.operators import rules
+    facts = spark.range(300).select((F.col("id") - 1).alias("amt")).withColumn("amt", F.when(F.col("amt") >= 0, F.col("amt")))
+    order = [F.col("thr").desc(), F.col("pct").desc_nulls_last(), F.col("id").desc()]
+    found = []
+    for limit in (rules.RULE_CASE_LIMIT, 0):
+        monkeypatch.setattr(rules, "RULE_CASE_LIMIT", limit)
+        out = facts.withColumn("w", best_rule(rules_frame(spark), order, lambda r: F.col("amt") >= r["thr"]))
+        assert ("lambdafunction" in out._jdf.queryExecution().optimizedPlan().toString()) == (limit == 0)
+        found.append(sorted(map(str, out.collect())))
+    assert found[0] == found[1]
+
+
 def test_best_rule_literal_and_bucketed_agree(spark):
     rules = rules_frame(spark)
     facts = spark.createDataFrame(
